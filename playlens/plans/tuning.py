@@ -175,10 +175,11 @@ def run_grid(
     """
     progress = f"{output.rstrip('/')}/progress"
     points = [(int(r), float(a), float(g)) for r, a, g in points]
-    done: dict[int, float] = {}
+    finished: dict[tuple[int, float, float], float] = {}
     if path_exists(spark, progress):
         for row in read_table(spark, progress).collect():
-            done[int(row["run_no"])] = float(row[metric])
+            finished[(int(row["rank"]), float(row["alpha"]), float(row["reg_param"]))] = float(row[metric])
+    done: dict[int, float] = {i: finished[p] for i, p in enumerate(points, start=1) if p in finished}
     models: dict[int, ALSModel] = {}
 
     def evaluate(run_no: int) -> None:
@@ -205,7 +206,8 @@ def run_grid(
     marked = mark_best(results, metric, higher_is_better=(metric == "map_value"))
     table = spark.createDataFrame(
         marked, f"rank int, alpha double, reg_param double, {metric} double, is_best boolean")
-    write_table(table.coalesce(1), f"{output.rstrip('/')}/results")
+    # results and best model are rebuilt from the progress rows, so a restart replaces them
+    write_table(table.coalesce(1), f"{output.rstrip('/')}/results", mode="overwrite")
     if save_best:
         best_no = next(i for i, row in enumerate(marked, start=1) if row["is_best"])
         model = models.get(best_no)
@@ -213,7 +215,7 @@ def run_grid(
             rank, alpha, reg = points[best_no - 1]
             model = factors.fit_als(inputs.train, rank=rank, max_iter=iterations, reg_param=reg,
                                     alpha=alpha, seed=seed)
-        factors.save_model(model, f"{output.rstrip('/')}/best_model")
+        factors.save_model(model, f"{output.rstrip('/')}/best_model", overwrite=True)
     return read_table(spark, f"{output.rstrip('/')}/results")
 
 
