@@ -60,3 +60,15 @@ def lookup_join(
                   .otherwise(F.sequence(F.lit(0), F.col("_fan") - 1))),
     ).drop("_fan")
     return salted_big.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+
+
+def key_filter(big: DataFrame, keys: DataFrame, key: str, *, how: str = "left_semi",
+               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) rows of ``big`` whose ``key`` is in ``keys``;
+    the key set is broadcast only when a count shows it is small."""
+    if how not in ("left_semi", "left_anti"):
+        raise ValueError(f"unsupported filter join {how!r}")
+    distinct = keys.select(key).distinct()
+    if distinct.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(distinct), key, how)
+    return big.join(distinct, key, how)

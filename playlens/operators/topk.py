@@ -10,6 +10,7 @@ item block once, so the shuffled volume is users x item_blocks + items x user_bl
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -51,6 +52,27 @@ def popularity_top_k(labeled_train: DataFrame, k: int, item_col: str = "track_la
                       F.col(item_col).cast("int").alias(item_col), "total")
 
 
+def _top_columns(scores: np.ndarray, keep: int) -> np.ndarray:
+    """Column indices of the ``keep`` largest scores per row, by score descending and, among
+    equal scores, by column ascending (columns are in ascending item id order).
+
+    A partial selection finds the candidates; only rows where equal scores straddle the cut
+    are fully sorted, so the tie rule stays exact.
+    """
+    n = scores.shape[1]
+    if keep >= n:
+        return np.argsort(-scores, axis=1, kind="stable")
+    part = np.sort(np.argpartition(-scores, keep - 1, axis=1)[:, :keep], axis=1)
+    values = np.take_along_axis(scores, part, axis=1)
+    cut = values.min(axis=1)
+    straddle = (scores == cut[:, None]).sum(axis=1) > (values == cut[:, None]).sum(axis=1)
+    for row in np.flatnonzero(straddle):
+        part[row] = np.sort(np.argsort(-scores[row], kind="stable")[:keep])
+        values[row] = scores[row, part[row]]
+    order = np.argsort(-values, axis=1, kind="stable")
+    return np.take_along_axis(part, order, axis=1)
+
+
 def _block_scorer(k: int, exclude_self: bool):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         users = pdf[pdf["side"] == "q"]
@@ -72,8 +94,7 @@ def _block_scorer(k: int, exclude_self: bool):
             scores = user_mat[start:start + _SCORE_CHUNK] @ item_mat.T
             if exclude_self:
                 scores[q[:, None] == item_ids[None, :]] = -np.inf
-            # stable sort on -score keeps ascending item id among equal scores
-            order = np.argsort(-scores, axis=1, kind="stable")[:, :keep]
+            order = _top_columns(scores, keep)
             picked = np.take_along_axis(scores, order, axis=1)
             valid = np.isfinite(picked)
             out_q.append(np.repeat(q, keep)[valid.ravel()])
@@ -173,3 +194,106 @@ def similar_items(item_factors: DataFrame, n: int, **block_options) -> DataFrame
     flat = block_top_k(unit, unit, n, exclude_self=True, **block_options)
     return flat.select(F.col("query").alias("id"), F.col("rank").alias("position"),
                        F.col("cand").alias("neighbour_id"), F.col("score").alias("similarity"))
+
+
+# --- approximate search -----------------------------------------------------------------------
+
+APPROX_USERS_PER_GROUP = 4096
+
+
+@dataclass(frozen=True)
+class ApproxReport:
+    """Outcome of an approximate search: clusters probed per user, measured recall against
+    exact search (ties counted as found), and wall time of both searches in seconds."""
+
+    clusters: int
+    probes: int
+    recall: float
+    approx_seconds: float
+    exact_seconds: float
+
+
+def _augmented_users(users: DataFrame) -> DataFrame:
+    """User vectors with their norm appended, so a dot product with (centroid, radius) is the
+    upper bound u.c + |u| r of the user's score for any item of that cluster."""
+    f = F.transform("features", lambda x: x.cast("double"))
+    n = F.sqrt(F.aggregate(f, F.lit(0.0).cast("double"), lambda a, x: a + x * x))
+    return users.select("id", F.concat(f, F.array(n)).alias("features"))
+
+
+def approx_top_k(user_factors: DataFrame, item_factors: DataFrame, k: int, *, recall_target: float = 0.9,
+                 clusters: int | None = None, probes: int | None = None, seed: int = 1,
+                 exact: DataFrame | None = None) -> tuple[DataFrame, ApproxReport]:
+    """Approximate top-k items per user by searching only the most promising item clusters.
+
+    Items are clustered with k-means; each user probes the clusters with the highest upper
+    bound on its scores (u.c + |u| * radius) and scores their items exactly. The number of probes
+    starts small and doubles until the measured recall against exact search reaches
+    ``recall_target`` (probing every cluster is exact). Returns (user, recommendations
+    array<struct<item, score>>) and an :class:`ApproxReport`.
+    """
+    import time
+
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    spark = user_factors.sparkSession
+    users = user_factors.filter(F.col("features").isNotNull()).select(
+        F.col("id").cast("int").alias("id"), "features").cache()
+    items = item_factors.filter(F.col("features").isNotNull()).select(
+        F.col("id").cast("int").alias("id"), F.transform("features", lambda x: x.cast("double")).alias("features"))
+    n_items = items.count()
+    n_users = users.count()
+    start = time.perf_counter()
+    if exact is None:
+        exact = block_top_k(users, items, k)
+    exact = exact.cache()
+    kth = exact.groupBy("query").agg(F.min("score").alias("_kth"), F.count(F.lit(1)).alias("_kn")).cache()
+    kth.count()
+    exact_seconds = time.perf_counter() - start
+
+    start = time.perf_counter()
+    n_clusters = clusters or max(1, int(round(math.sqrt(n_items))))
+    km = KMeans(k=n_clusters, seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=20)
+    kmodel = km.fit(items.select(array_to_vector("features").alias("_v")))
+    assigned = kmodel.transform(items.withColumn("_v", array_to_vector("features"))).drop("_v").cache()
+    centers = spark.createDataFrame(
+        [(i, [float(v) for v in c]) for i, c in enumerate(kmodel.clusterCenters())], "cluster int, center array<double>")
+    radius = (assigned.join(F.broadcast(centers), "cluster")
+              .select("cluster", F.sqrt(F.aggregate(F.zip_with("features", "center", lambda a, b: (a - b) * (a - b)),
+                                                    F.lit(0.0).cast("double"), lambda s, x: s + x)).alias("_d"))
+              .groupBy("cluster").agg(F.max("_d").alias("radius")))
+    bounds = centers.join(radius, "cluster").select(
+        F.col("cluster").alias("id"), F.concat("center", F.array("radius")).alias("features"))
+    augmented = _augmented_users(users)
+    n_real = assigned.select("cluster").distinct().count()
+    p = probes or max(1, min(n_real, int(math.ceil(n_real / 16))))
+    setup_seconds = time.perf_counter() - start
+    while True:
+        start = time.perf_counter()
+        probe = block_top_k(augmented, bounds, p).select(F.col("query").alias("id"), F.col("cand").alias("cluster"))
+        groups = max(1, int(math.ceil(n_users * p / (max(1, n_real) * APPROX_USERS_PER_GROUP))))
+        q_rows = probe.join(users, "id").select(
+            F.lit("q").alias("side"), "id", F.transform("features", lambda x: x.cast("double")).alias("features"),
+            "cluster", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("_s"))
+        c_rows = assigned.select(F.lit("c").alias("side"), "id", "features", "cluster",
+                                 F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("_s"))
+        scored = (q_rows.unionByName(c_rows).groupBy("cluster", "_s")
+                  .applyInPandas(_block_scorer(k, False), "query int, cand int, score double, brank int"))
+        best = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("cand").asc())
+        flat = (scored.withColumn("rank", F.row_number().over(best).cast("int"))
+                .filter(F.col("rank") <= F.lit(k)).select("query", "rank", "cand", "score")).cache()
+        found = (flat.join(kth, "query")
+                 .groupBy("query", "_kn").agg(F.sum(F.when(F.col("score") >= F.col("_kth") - F.abs(F.col("_kth")) * 1e-9,
+                                                           1).otherwise(0)).alias("_f")))
+        recall_row = kth.join(found.drop("_kn"), "query", "left").agg(
+            F.avg(F.least(F.coalesce("_f", F.lit(0)), F.col("_kn")) / F.col("_kn")).alias("r")).first()
+        recall = float(recall_row["r"] or 0.0)
+        approx_seconds = setup_seconds + time.perf_counter() - start
+        if recall >= recall_target or p >= n_real:
+            break
+        flat.unpersist()
+        p = min(n_real, p * 2)
+    report = ApproxReport(n_clusters, p, recall, approx_seconds, exact_seconds)
+    lists = lists_from_flat(flat, user_col="query", item_col="cand").withColumnRenamed("query", "user")
+    return lists, report

@@ -126,3 +126,15 @@ def export_item_factors(spark: SparkSession, data_dir: str, output: str | None =
     path = output or work_path(spark, "item_factor_export")
     write_table(out, path)
     return read_table(spark, path)
+
+
+def approx_top_k(spark: SparkSession, data_dir: str, k: int = 10, recall_target: float = 0.9) -> DataFrame:
+    """Approximate top-k items for the validation listeners by probing k-means item clusters,
+    with recall and time measured against exact search (printed)."""
+    fitted = fit_default(spark, data_dir)
+    users = fitted.data.labeled_split("validation").select(F.col("user_label").alias("id")).distinct()
+    wanted = fitted.user_factors.join(users, "id", "left_semi")
+    lists, report = topk.approx_top_k(wanted, fitted.item_factors, k, recall_target=recall_target)
+    print(f"approximate top-{k}: {report.probes} of {report.clusters} clusters probed, recall {report.recall:.4f}, "
+          f"{report.approx_seconds:.2f}s against {report.exact_seconds:.2f}s for exact search")
+    return lists
