@@ -25,6 +25,22 @@ DEFAULT_K = 100
 DEFAULT_KS = (10, 100, 500)
 DEFAULT_GRID_KS = (10, 50, 100)
 
+RECOMMENDATIONS_WITH_METADATA_SQL = """
+-- the popularity list of each validation listener (with train rows), with ids, titles and artists
+WITH ul AS (SELECT user_id, CAST(row_number() OVER (ORDER BY rows DESC, user_id) - 1 AS INTEGER) AS user_label
+            FROM (SELECT user_id, COUNT(*) AS rows FROM plays_train WHERE user_id IS NOT NULL GROUP BY user_id)),
+     tl AS (SELECT track_id, CAST(row_number() OVER (ORDER BY track_id) - 1 AS INTEGER) AS track_label FROM track_meta),
+     tr AS (SELECT ul.user_label, tl.track_label, p.count FROM plays_train p JOIN ul USING (user_id) JOIN tl USING (track_id)),
+     pop AS (SELECT CAST(row_number() OVER (ORDER BY total DESC, track_label) AS INTEGER) AS position, track_label
+             FROM (SELECT track_label, SUM(count) AS total FROM tr WHERE count IS NOT NULL GROUP BY track_label)
+             ORDER BY total DESC, track_label LIMIT {k}),
+     users AS (SELECT DISTINCT ul.user_label, ul.user_id FROM plays_validation p JOIN ul USING (user_id)
+               JOIN tl USING (track_id) WHERE ul.user_label IN (SELECT user_label FROM tr))
+SELECT u.user_id, p.position, tl.track_id, m.title, m.artist_name, CASE WHEN m.year = 0 THEN NULL ELSE m.year END AS year,
+       EXISTS (SELECT 1 FROM tr WHERE tr.user_label = u.user_label AND tr.track_label = p.track_label) AS already_played
+FROM users u, pop p JOIN tl USING (track_label) JOIN track_meta m USING (track_id)
+"""
+
 
 @dataclass
 class SharedListEvaluation:

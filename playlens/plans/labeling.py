@@ -24,6 +24,51 @@ DEFAULT_SAMPLE_PER_MILLE = 100
 DEFAULT_SUBSET_FRACTIONS = {"train": 0.00003, "validation": 0.01, "test": 0.001}
 LABELED_COLUMNS = ("split", "user_id", "count", "track_id", "user_label", "track_label")
 
+_INDEXED_CTE = """tail AS (SELECT user_id, count, track_id FROM plays_train ORDER BY __index_level_0__ DESC LIMIT {n}),
+     ul AS (SELECT user_id, row_number() OVER (ORDER BY rows DESC, user_id) - 1 AS user_label
+            FROM (SELECT user_id, COUNT(*) AS rows FROM tail WHERE user_id IS NOT NULL GROUP BY user_id)),
+     tl AS (SELECT track_id, row_number() OVER (ORDER BY track_id) - 1 AS track_label FROM track_meta),
+     s AS (SELECT 'train' AS split, user_id, count, track_id FROM tail
+           UNION ALL SELECT 'validation', user_id, count, track_id FROM plays_validation
+           UNION ALL SELECT 'test', user_id, count, track_id FROM plays_test),
+     indexed AS (SELECT s.split, s.user_id, s.count, s.track_id, CAST(ul.user_label AS DOUBLE) AS user_label,
+                        CAST(tl.track_label AS DOUBLE) AS track_label
+                 FROM s JOIN ul USING (user_id) JOIN tl USING (track_id))"""
+
+PREPARE_INDEXED_SPLITS_SQL = """
+-- last N train rows, labels fitted on them and on the catalog, all splits labeled
+WITH {ctes}
+SELECT * FROM indexed
+""".replace("{ctes}", _INDEXED_CTE)
+
+DROP_LOW_COUNTS_SQL = """
+-- labeled rows of every split with count > t
+WITH {ctes}
+SELECT * FROM indexed WHERE count > {t}
+""".replace("{ctes}", _INDEXED_CTE)
+
+LOG_COUNT_SQL = """
+-- labeled train rows with count + 1 and its natural log
+WITH {ctes}
+SELECT user_id, count, track_id, user_label, track_label, CAST(count AS DOUBLE) + 1 AS inc_count,
+       ln(CAST(count AS DOUBLE) + 1) AS log_count
+FROM indexed WHERE split = 'train'
+""".replace("{ctes}", _INDEXED_CTE)
+
+PREPROCESS_FULL_SQL = """
+-- user and track labels both fitted on all train rows by frequency, all splits labeled
+WITH ul AS (SELECT user_id, row_number() OVER (ORDER BY rows DESC, user_id) - 1 AS user_label
+            FROM (SELECT user_id, COUNT(*) AS rows FROM plays_train WHERE user_id IS NOT NULL GROUP BY user_id)),
+     tl AS (SELECT track_id, row_number() OVER (ORDER BY rows DESC, track_id) - 1 AS track_label
+            FROM (SELECT track_id, COUNT(*) AS rows FROM plays_train WHERE track_id IS NOT NULL GROUP BY track_id)),
+     s AS (SELECT 'train' AS split, user_id, count, track_id FROM plays_train
+           UNION ALL SELECT 'validation', user_id, count, track_id FROM plays_validation
+           UNION ALL SELECT 'test', user_id, count, track_id FROM plays_test)
+SELECT s.split, s.user_id, s.count, s.track_id, CAST(ul.user_label AS DOUBLE) AS user_label,
+       CAST(tl.track_label AS DOUBLE) AS track_label
+FROM s JOIN ul USING (user_id) JOIN tl USING (track_id)
+"""
+
 
 # --- named queries over the shared labels -------------------------------------------------
 
