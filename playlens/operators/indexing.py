@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.operators.joins import (
@@ -57,23 +57,27 @@ def dense_index(keys: DataFrame, order: Sequence[Column], label: str) -> DataFra
     """Attach ``label`` = 0-based position of each row of ``keys`` in ``order``.
 
     ``order`` must be a total order over the rows (end it with a unique key). The sorted keys
-    are checkpointed to the session's shared checkpoint folder, so the per-partition counting
-    and the labeling read the same partitions, and a lost executor recomputes from there.
+    are checkpointed to the session's shared checkpoint folder so the per-partition counting and
+    the labeling read the same partitions; the per-partition sizes (one row per partition) are
+    the only thing brought to the driver; the labeled table is checkpointed again, so later
+    jobs read stored labels and a lost executor recomputes from there.
     """
-    checkpoint_root(keys.sparkSession)
+    spark = keys.sparkSession
+    checkpoint_root(spark)
     ordered = keys.orderBy(*order).checkpoint(eager=True)
     positioned = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_row", F.monotonically_increasing_id())
-    sizes = positioned.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (
-        positioned.join(F.broadcast(offsets), "_part")
-        .withColumn(label, (F.col("_offset") + F.col("_row") - F.col("_first")).cast("int"))
-        .drop("_part", "_row", "_first", "_offset")
-    )
+    sizes = sorted(positioned.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")).collect())
+    offsets, total = [], 0
+    for part, n, first in sizes:
+        offsets.append((int(part), int(first), total))
+        total += int(n)
+    offset_table = spark.createDataFrame(offsets, "_part int, _first bigint, _offset bigint")
+    labeled = (positioned.join(F.broadcast(offset_table), "_part")
+               .withColumn(label, (F.col("_offset") + F.col("_row") - F.col("_first")).cast("int"))
+               .drop("_part", "_row", "_first", "_offset"))
+    return labeled.checkpoint(eager=True)
 
 
 def frequency_labels(rows: DataFrame, key: str, label: str, count_col: str = "rows") -> DataFrame:
