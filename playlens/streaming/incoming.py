@@ -72,3 +72,20 @@ def start_labeling_stream(spark: SparkSession, incoming: str, user_labels: str,
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_labeling_output(spark: SparkSession, output: str) -> DataFrame:
+    """Everything the stream wrote, as one table.
+
+    (user_id, track_id, count, user_label, track_label, reason): labeled rows have a null
+    reason, quarantined rows null labels. The batch folder is not a column, so the table does
+    not depend on how the files were cut into micro-batches.
+    """
+    root = output.rstrip("/")
+    labeled = (spark.read.parquet(f"{root}/labeled")
+               .select("user_id", "track_id", "count", "user_label", "track_label",
+                       F.lit(None).cast("string").alias("reason")))
+    bad = (spark.read.parquet(f"{root}/quarantine")
+           .select("user_id", "track_id", "count", F.lit(None).cast("int").alias("user_label"),
+                   F.lit(None).cast("int").alias("track_label"), "reason"))
+    return labeled.unionByName(bad)
