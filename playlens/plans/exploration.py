@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators import explore
+from playlens.operators import explore, tsne
 from playlens.operators.indexing import label_to_id
 from playlens.operators.joins import lookup_join
 from playlens.plans.data import PlayData
@@ -67,6 +67,24 @@ def items_pca_map(spark: SparkSession, data_dir: str, n: int = TOP_TAG_COUNT,
     return read_table(spark, path)
 
 
+def items_tsne_map(spark: SparkSession, data_dir: str, n: int = TOP_TAG_COUNT, output: str | None = None,
+                   params: tsne.TsneParams = tsne.TsneParams()) -> DataFrame:
+    """t-SNE map of the items of the top tags: (id, track_id, tag, x, y), one row per item and tag.
+
+    Each item is placed once (an item with several top tags is one point, repeated per tag).
+    Defaults: perplexity 20, 300 steps, started from the items' principal-component map.
+    """
+    _, rows = _factors_top_tags(spark, data_dir, n)
+    rows = rows.checkpoint(eager=True)
+    points = rows.select("id", "features").dropDuplicates(["id"])
+    start = explore.plane_coordinates(points, explore.principal_axes(points)).select("id", "x", "y")
+    coords = tsne.tsne_map(points, start, work_path(spark, "items_tsne_run"), params)
+    path = output or work_path(spark, "items_tsne")
+    write_table(rows.select("id", "track_id", "tag").join(coords, "id").select("id", "track_id", "tag", "x", "y"),
+                path)
+    return read_table(spark, path)
+
+
 def items_pca_map_all(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """2-D principal-component map of all fitted items: (id, track_id, x, y)."""
     fitted = fit_default(spark, data_dir)
