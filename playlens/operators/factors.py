@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from playlens.functions.vectors import dot
 from playlens.operators.joins import lookup_join
+from playlens.operators.topk import block_top_k, lists_from_flat
 from playlens.session import checkpoint_root, default_parallelism
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -121,10 +122,16 @@ def recommend_for_users(model: ALSModel, users: DataFrame, k: int, user_col: str
 
 def recommend_all(model: ALSModel, k: int, user_col: str = "user_label",
                   item_col: str = "track_label") -> DataFrame:
-    """Top-k (item, rating) lists for every user the model knows."""
-    recs = model.recommendForAllUsers(k)
-    return recs.select(
-        F.col(model.getUserCol()).alias(user_col),
+    """Top-k (item, rating) lists for every user the model knows, by rating descending.
+
+    Scored with the exact block top-k over the model's factor tables (ties by item id, so the
+    lists are reproducible); the ratings are the dot products, stored as float like the model's.
+    """
+    flat = block_top_k(model.userFactors, model.itemFactors, k)
+    lists = lists_from_flat(flat, user_col="query", item_col="cand", struct_item=item_col,
+                            struct_score="rating")
+    return lists.select(
+        F.col("query").alias(user_col),
         F.col("recommendations").cast(
             T.ArrayType(T.StructType([T.StructField(item_col, T.IntegerType()),
                                       T.StructField("rating", T.FloatType())]))).alias("recommendations"))

@@ -134,6 +134,19 @@ def test_recommendations_from_model_equal_exact_search(fitted):
         assert [e["rating"] for e in row["recommendations"]] == pytest.approx([e["score"] for e in ours], rel=1e-5)
 
 
+def test_recommend_all_covers_every_user_with_exact_lists(fitted):
+    _, _, model = fitted
+    users = {r["id"]: r["features"] for r in model.userFactors.collect()}
+    items = {r["id"]: r["features"] for r in model.itemFactors.collect()}
+    got = factors.recommend_all(model, 5).collect()
+    assert sorted(r["user_label"] for r in got) == sorted(users)
+    expected = _brute_force(users, items, 5)
+    for row in got:
+        assert [e["track_label"] for e in row["recommendations"]] == [i for i, _ in expected[row["user_label"]]]
+        assert [e["rating"] for e in row["recommendations"]] == \
+            pytest.approx([s for _, s in expected[row["user_label"]]], rel=1e-6)
+
+
 def test_similar_items_are_symmetric_and_exclude_self(spark, fitted):
     _, _, model = fitted
     sims = topk.similar_items(model.itemFactors, 4).collect()
