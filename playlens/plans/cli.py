@@ -27,6 +27,7 @@ JOBS = {
     "random_subset_job": labeling.random_subset_job,
     "drop_low_counts_job": labeling.drop_low_counts_job,
     "log_count_job": labeling.log_count_job,
+    "label_arriving_plays": labeling.label_arriving_plays,
     "sample_hash": labeling.sample_hash,
     "subset_keep_eval_users": labeling.subset_keep_eval_users,
     "popularity_top_k": evaluation.popularity_top_k,
@@ -51,6 +52,7 @@ JOBS = {
     "similar_tracks": modeling.similar_tracks,
     "export_item_factors": modeling.export_item_factors,
     "items_pca_map": exploration.items_pca_map,
+    "items_tsne_map": exploration.items_tsne_map,
     "items_pca_map_all": exploration.items_pca_map_all,
     "users_pca_map": exploration.users_pca_map,
 }

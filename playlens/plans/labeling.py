@@ -16,7 +16,7 @@ from playlens.operators import counts, factors, indexing, ranking, subset
 from playlens.operators.joins import DEFAULT_HOT_ROWS, hot_keys
 from playlens.plans.data import PlayData
 from playlens.session import work_path
-from playlens.sources import read_table, write_table
+from playlens.sources import path_exists, read_table, write_table
 from playlens.sources.plays import SPLITS
 
 DEFAULT_TAIL_ROWS = 6_000_000
@@ -242,3 +242,30 @@ def log_count_job(spark: SparkSession, data_dir: str, indexed: str | None = None
     write_table(partition_by_user(rows, users), path)
     return read_table(spark, path).select(
         "user_id", "count", "track_id", "user_label", "track_label", "inc_count", "log_count")
+
+
+def label_arriving_plays(spark: SparkSession, data_dir: str, incoming: str, output: str | None = None,
+                         available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Label play files arriving in ``incoming`` with the label tables of ``data_dir``.
+
+    The user and track label tables are fitted on the data folder and written below ``output``
+    (default: a new folder under the session's checkpoint folder), next to the stream's own
+    checkpoint, so a restarted stream keeps the same labels and skips files it already took.
+    With ``available_now`` the files present are processed and the labeled and quarantined rows
+    are returned; otherwise the stream keeps running and this call waits for it.
+    """
+    from playlens.streaming import read_labeling_output, start_labeling_stream
+
+    data = PlayData(spark, data_dir)
+    root = (output or work_path(spark, "labeling-stream")).rstrip("/")
+    for name, labels in (("user_labels", data.user_labels.select("user_id", "user_label")),
+                         ("track_labels", data.track_labels)):
+        if not path_exists(spark, f"{root}/{name}"):
+            write_table(labels, f"{root}/{name}")
+    query = start_labeling_stream(spark, incoming, f"{root}/user_labels", f"{root}/track_labels",
+                                  f"{root}/out", f"{root}/stream-checkpoint", available_now=available_now,
+                                  max_files_per_trigger=max_files_per_trigger)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"labeling stream failed: {query.exception()}")
+    return read_labeling_output(spark, f"{root}/out")

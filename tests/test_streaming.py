@@ -30,3 +30,29 @@ def test_stream_labels_and_quarantines_new_files(spark):
     assert sorted(r["reason"] for r in bad.select("reason").collect()) == \
         ["null_count", "null_user_id", "unknown_track", "unknown_user"]
     assert bad.filter(F.col("reason") == "unknown_track").first()["track_id"] == "ta"
+
+
+def test_restarted_job_takes_only_new_files_and_keeps_labels(spark, small_dir):
+    from playlens.plans.data import PlayData
+    from playlens.plans.labeling import label_arriving_plays
+
+    root = tempfile.mkdtemp(prefix="arriving-")
+    data = PlayData(spark, small_dir)
+    users = [r["user_id"] for r in data.user_labels.orderBy("user_label").limit(2).collect()]
+    tracks = [r["track_id"] for r in data.track_labels.orderBy("track_label").limit(2).collect()]
+    schema = "user_id string, count int, track_id string"
+    # made-up plays of real listeners and tracks, plus one unknown listener
+    spark.createDataFrame([(users[0], 2, tracks[0]), ("nobody", 1, tracks[1])], schema) \
+        .write.parquet(f"{root}/incoming/a")
+    first = label_arriving_plays(spark, small_dir, f"{root}/incoming/*", f"{root}/out").collect()
+    assert len(first) == 2
+    spark.createDataFrame([(users[1], 5, tracks[1])], schema).write.parquet(f"{root}/incoming/b")
+    second = label_arriving_plays(spark, small_dir, f"{root}/incoming/*", f"{root}/out").collect()
+    labels = {r["user_id"]: r["user_label"] for r in data.user_labels.collect()}
+    track_labels = {r["track_id"]: r["track_label"] for r in data.track_labels.collect()}
+    got = sorted((r["user_id"], r["track_id"], r["user_label"], r["track_label"], r["reason"]) for r in second)
+    assert got == sorted([
+        (users[0], tracks[0], labels[users[0]], track_labels[tracks[0]], None),
+        (users[1], tracks[1], labels[users[1]], track_labels[tracks[1]], None),
+        ("nobody", tracks[1], None, None, "unknown_user"),
+    ])
