@@ -119,7 +119,7 @@ def _splat(pos, h):
     return pd.concat(parts).groupby(["gx", "gy"], as_index=False)["mass"].sum()
 
 
-def _reference_map(mat, start, perplexity, params):
+def _single_machine_map(mat, start, perplexity, params):
     """The same optimiser on one machine: brute-force neighbours and affinities, the same grid."""
     n = len(mat)
     k = min(n - 1, int(3 * perplexity + 1))
@@ -166,5 +166,5 @@ def test_map_follows_the_single_machine_optimiser(spark):
     coords = tsne.tsne_map(pts, start, tempfile.mkdtemp(prefix="tsne-"), params).collect()
     assert len(coords) == len(mat)
     got = np.array([(r["x"], r["y"]) for r in sorted(coords, key=lambda r: r["id"])])
-    expected = _reference_map(mat, mat[:, :2], 10.0, params)
+    expected = _single_machine_map(mat, mat[:, :2], 10.0, params)
     assert np.abs(got - expected).max() <= 1e-6 * np.abs(expected).max()
