@@ -75,45 +75,77 @@ class TailCut:
     total_rows: int
 
 
-def _cut_in_histogram(hist: DataFrame, key: str, n: int) -> tuple[int, int, int] | None:
-    """In a (key, rows) histogram, the key holding the n-th row counted from the largest key,
-    the rows above it, and its own rows. Only that one row reaches the driver."""
-    above = Window.orderBy(F.col(key).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    located = (hist.withColumn("_above", F.coalesce(F.sum("rows").over(above), F.lit(0)))
-               .filter((F.col("_above") < F.lit(n)) & (F.col("_above") + F.col("rows") >= F.lit(n)))
-               .select(key, "_above", "rows").collect())
-    if not located:
-        return None
-    row = located[0]
-    return int(row[0]), int(row[1]), int(row[2])
-
-
-def tail_cut(df: DataFrame, n: int, position_col: str = "position") -> TailCut:
-    """Locate the cut for the last ``n`` rows of ``df`` by ``position_col`` (two histogram passes).
-
-    The first pass groups positions into at most TAIL_BUCKETS buckets, so the window that
-    accumulates bucket sizes is bounded; the second pass only reads the one bucket of the cut.
+def _cuts_in_histogram(hist: DataFrame, key: str, wanted: Sequence[tuple[object, int]],
+                       group: str | None = None) -> dict[int, tuple[int, int, int]]:
+    """For each (group, n) wanted, the key of the histogram ``hist`` (key, rows[, group]) that
+    holds the n-th row counted from the largest key within its group, the rows above it, and
+    its own rows. Only one row per wanted cut reaches the driver."""
+    order = Window.orderBy(F.col(key).desc()) if group is None else \
+        Window.partitionBy(group).orderBy(F.col(key).desc())
+    above = order.rowsBetween(Window.unboundedPreceding, -1)
+    with_above = hist.withColumn("_above", F.coalesce(F.sum("rows").over(above), F.lit(0)))
+    hits = None
+    for g, n in wanted:
+        cond = (F.col("_above") < F.lit(n)) & (F.col("_above") + F.col("rows") >= F.lit(n))
+        if group is not None:
+            cond = cond & (F.col(group) == F.lit(g))
+        hits = cond if hits is None else hits | cond
+    cols = [key, "_above", "rows"] + ([group] if group is not None else [])
+    found = with_above.filter(hits).select(*cols).collect()
+    out = {}
+    for i, (g, n) in enumerate(wanted):
+        for row in found:
+            if (group is None or row[3] == g) and row[1] < n <= row[1] + row[2]:
+                out[i] = (int(row[0]), int(row[1]), int(row[2]))
+                break
+    return out
+
+
+def tail_cuts(df: DataFrame, ns: Sequence[int], position_col: str = "position") -> list[TailCut]:
+    """Locate the cuts for the last ``n`` rows of ``df`` by ``position_col``, for every n at once.
+
+    Three passes whatever the number of cuts: row count and position range; a histogram of
+    positions in at most TAIL_BUCKETS buckets (so the window accumulating bucket sizes is
+    bounded), which gives each cut's bucket; and a histogram of exact positions inside only
+    those buckets.
     """
-    if n < 0:
+    ns = [int(n) for n in ns]
+    if any(n < 0 for n in ns):
         raise ValueError("n must be non-negative")
     stats = df.agg(F.count(F.lit(1)).alias("rows"), F.min(position_col).alias("lo"),
                    F.max(position_col).alias("hi")).collect()[0]
     total = int(stats["rows"])
-    if total <= n:
-        return TailCut(n, None, 0, total)
-    if n == 0:
-        return TailCut(n, int(stats["hi"]) + 1, 0, total)
-    lo, hi = int(stats["lo"]), int(stats["hi"])
-    width = max(1, -(-(hi - lo + 1) // TAIL_BUCKETS))
-    bucket = F.floor((F.col(position_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
-    coarse = df.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("rows"))
-    b, above_bucket, _ = _cut_in_histogram(coarse, "_bucket", n)
-    b_lo = lo + b * width
-    inside = (df.filter((F.col(position_col) >= F.lit(b_lo)) & (F.col(position_col) < F.lit(b_lo + width)))
-              .groupBy(F.col(position_col).alias("_pos")).agg(F.count(F.lit(1)).alias("rows")))
-    pos, above_in_bucket, rows_at = _cut_in_histogram(inside, "_pos", n - above_bucket)
-    remaining = n - above_bucket - above_in_bucket
-    return TailCut(n, pos, min(rows_at, remaining), total)
+    cuts: list[TailCut | None] = [None] * len(ns)
+    open_ = []
+    for i, n in enumerate(ns):
+        if total <= n:
+            cuts[i] = TailCut(n, None, 0, total)
+        elif n == 0:
+            cuts[i] = TailCut(n, int(stats["hi"]) + 1, 0, total)
+        else:
+            open_.append(i)
+    if open_:
+        lo, hi = int(stats["lo"]), int(stats["hi"])
+        width = max(1, -(-(hi - lo + 1) // TAIL_BUCKETS))
+        bucket = F.floor((F.col(position_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
+        coarse = df.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("rows"))
+        located = _cuts_in_histogram(coarse, "_bucket", [(None, ns[i]) for i in open_])
+        buckets = sorted({located[j][0] for j in range(len(open_))})
+        inside = (df.filter(bucket.isin(buckets))
+                  .groupBy(bucket.alias("_bucket"), F.col(position_col).alias("_pos"))
+                  .agg(F.count(F.lit(1)).alias("rows")))
+        wanted = [(located[j][0], ns[i] - located[j][1]) for j, i in enumerate(open_)]
+        exact = _cuts_in_histogram(inside, "_pos", wanted, group="_bucket")
+        for j, i in enumerate(open_):
+            pos, above_in_bucket, rows_at = exact[j]
+            remaining = ns[i] - located[j][1] - above_in_bucket
+            cuts[i] = TailCut(ns[i], pos, min(rows_at, remaining), total)
+    return cuts
+
+
+def tail_cut(df: DataFrame, n: int, position_col: str = "position") -> TailCut:
+    """Locate the cut for the last ``n`` rows of ``df`` by ``position_col``."""
+    return tail_cuts(df, [n], position_col)[0]
 
 
 def tail_rows(df: DataFrame, n: int, position_col: str = "position") -> DataFrame:
@@ -136,7 +168,7 @@ def tail_coverage(train: DataFrame, validation: DataFrame, test: DataFrame, ns:
     one position are copies, so a cut between copies keeps the listener), so one aggregation
     of each listener's last position answers every n.
     """
-    cuts = [tail_cut(train, int(n), position_col) for n in ns]
+    cuts = tail_cuts(train, ns, position_col)
     last_pos = (train.filter(F.col("user_id").isNotNull())
                 .groupBy("user_id").agg(F.max(position_col).alias("_last")))
 

@@ -31,6 +31,26 @@ def test_tail_cut_over_many_buckets(spark):
     assert subset.tail_rows(df, 12_345).count() == 12_345
 
 
+def _brute_force_cut(positions, n):
+    ordered = sorted(positions, reverse=True)
+    if len(ordered) <= n:
+        return None, 0
+    if n == 0:
+        return ordered[0] + 1, 0
+    pos = ordered[n - 1]
+    return pos, ordered[:n].count(pos)
+
+
+def test_tail_cuts_at_once_equal_brute_force(spark):
+    # repeated positions (copies), cuts in one bucket and in different buckets, and the edge sizes
+    positions = [p for p in range(0, 200_000, 2) for _ in range(1 + (p % 7 == 0))]
+    df = spark.createDataFrame([(p,) for p in positions], "position bigint")
+    ns = [0, 1, 2, 3, 5, 40_000, 40_001, 100_000, len(positions), len(positions) + 5]
+    for n, cut in zip(ns, subset.tail_cuts(df, ns)):
+        assert (cut.position, cut.copies_at_cut) == _brute_force_cut(positions, n)
+        assert cut.total_rows == len(positions)
+
+
 def test_tail_coverage_matches_sql(spark, mid_dir):
     con = duck_for(mid_dir)
     sizes = [10, 1000, 30_000, 10_000_000]
