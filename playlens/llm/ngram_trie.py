@@ -1,0 +1,111 @@
+"""A compact n-gram trie: Elias-Fano sequences for successors and pointers, quantised probabilities.
+
+Level one lists the words. The successors of a node are a run of word numbers on the next level;
+each run is lifted above the one before it, which makes the whole level one monotone sequence. A
+monotone pointer sequence says where the runs start. A lookup searches the run of its context for
+the first entry not below the lifted word number.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from playlens.llm.words import HashIndex
+
+# Logarithms to base 10 from 0 down to this one are stored as 16-bit steps.
+LOWEST_LOG = -16.0
+
+
+def quantise(logs: np.ndarray) -> np.ndarray:
+    return np.round(np.clip(logs, LOWEST_LOG, 0) / LOWEST_LOG * 65535).astype(np.uint16)
+
+
+def dequantise(codes: np.ndarray) -> np.ndarray:
+    return codes * (LOWEST_LOG / 65535)
+
+
+class Monotone:
+    """An ascending integer sequence: low bits as they are, high bits as gaps in a bit vector."""
+
+    def __init__(self, low: np.ndarray, high: np.ndarray):
+        self.low, self.high = low, high
+        self.shift = np.int64(8 * low.itemsize)
+        self.ones = np.flatnonzero(np.unpackbits(high))[:len(low)].astype(np.int32)
+
+    @classmethod
+    def encode(cls, values: np.ndarray) -> Monotone:
+        values = np.asarray(values, np.int64)
+        mean_gap = int(values[-1]) // len(values) if len(values) else 0
+        kind = np.uint8 if mean_gap < 1 << 12 else np.uint16 if mean_gap < 1 << 24 else np.uint32
+        shift = 8 * np.dtype(kind).itemsize
+        bits = np.zeros(int(values[-1] >> shift) + len(values) + 1 if len(values) else 0, np.uint8)
+        bits[(values >> shift) + np.arange(len(values))] = 1
+        return cls(values.astype(kind), np.packbits(bits))
+
+    def arrays(self) -> list[np.ndarray]:
+        return [self.low, self.high]
+
+    def __len__(self) -> int:
+        return len(self.low)
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        return ((self.ones[at].astype(np.int64) - at) << self.shift) | self.low[at]
+
+    def successor(self, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """In each run [low, high), the first place whose value is not below the wanted one."""
+        for _ in range(int((high - low).max(initial=0)).bit_length()):
+            middle = (low + high) >> 1
+            after = (low < high) & (self[np.minimum(middle, len(self) - 1)] < wanted)
+            low, high = np.where(after, middle + 1, low), np.where(after, high, middle)
+        return low
+
+
+class NgramTrie:
+    """Words with counts, and levels of successors with log probabilities and backoff weights.
+
+    Build with :meth:`build`; ``arrays`` and the constructor carry the same list of arrays, which
+    may be views of a memory-mapped file.
+    """
+
+    def __init__(self, arrays: list[np.ndarray]):
+        self.parts = arrays
+        self.words, self.counts, *rest = arrays
+        self.index = HashIndex(self.words)
+        self.levels = [(rest[i], Monotone(*rest[i + 1:i + 3]), Monotone(*rest[i + 3:i + 5]), rest[i + 5])
+                       for i in range(0, len(rest), 6)]
+
+    @classmethod
+    def build(cls, words: np.ndarray, counts: np.ndarray, levels: list[tuple]) -> NgramTrie:
+        """``levels``: (context node, word number, log probability, backoff logs of the level above),
+        sorted by context and word; a node is a place on the level above."""
+        arrays, nodes = [words, counts], len(words)
+        for context, word, log_probability, backoff in levels:
+            pointers = np.searchsorted(context, np.arange(nodes + 1))
+            arrays += [quantise(backoff), *Monotone.encode(pointers).arrays(),
+                       *Monotone.encode(context * np.int64(len(words)) + word).arrays(), quantise(log_probability)]
+            nodes = len(word)
+        return cls(arrays)
+
+    def child(self, level: int, node: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The place of each word among its context node's successors, -1 where there is none."""
+        _, pointers, successors, _ = self.levels[level]
+        found = np.full(len(node), -1, np.int64)
+        known = np.flatnonzero((node >= 0) & (word >= 0))
+        if not len(known) or not len(successors):
+            return found
+        context = node[known].astype(np.int64)
+        low, high = pointers[context], pointers[context + 1]
+        wanted = context * len(self.words) + word[known]
+        at = successors.successor(low, high, wanted)
+        hit = at < high
+        hit[hit] = successors[at[hit]] == wanted[hit]
+        found[known[hit]] = at[hit]
+        return found
+
+    def backoff(self, level: int, node: np.ndarray) -> np.ndarray:
+        """Log weight that a context node hands to shorter contexts; 0 for unknown contexts."""
+        codes = self.levels[level][0]
+        return np.where(node >= 0, dequantise(codes[np.maximum(node, 0)]), 0.0) if len(codes) else np.zeros(len(node))
+
+    def log_probability(self, level: int, place: np.ndarray) -> np.ndarray:
+        return dequantise(self.levels[level][3][place])
