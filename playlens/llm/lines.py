@@ -114,7 +114,8 @@ def _signatures(max_edits: int):
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows, keys, own = signature_keys(batch["line"].tolist(), max_edits)
-            yield pd.DataFrame({"key": keys.view(np.int64), "id": batch["id"].to_numpy()[rows], "segment": own})
+            yield pd.DataFrame({"key": keys.view(np.int64), "id": batch["id"].to_numpy()[rows],
+                                "size": batch["line"].str.len().to_numpy(np.int32)[rows], "segment": own})
 
     return sign
 
@@ -146,9 +147,9 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     places = materialize(lines_of(texts).select("doc", "number", "id"), "line-places")
     long_lines = lines_of(texts).filter(F.length("line") >= min_edit_chars)
     keys = materialize(long_lines.select("id", "line").mapInPandas(
-        _signatures(max_edits), "key long, id long, segment boolean"), "line-keys")
+        _signatures(max_edits), "key long, id long, size int, segment boolean"), "line-keys")
     shared = keys.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.max("segment").alias("segment"))
-    buckets = materialize(keys.select("key", "id").join(shared.filter("lo < hi and segment").select("key"), "key")
+    buckets = materialize(keys.select("key", "id", F.struct("size").alias("traits")).join(shared.filter("lo < hi and segment").select("key"), "key")
                           .distinct(), "line-buckets")
     firsts = places.join(buckets.select("id").distinct(), "id").groupBy("id").agg(F.min("doc").alias("doc"))
     wanted = firsts.select("doc").distinct()
@@ -158,10 +159,9 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
 
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(contents.toDF("a", "line_a"), "a").join(contents.toDF("b", "line_b"), "b")
-        both = both.filter(F.abs(F.length("line_a") - F.length("line_b")) <= max_edits)
         return both.filter(within("line_a", "line_b"))
 
-    groups = link_buckets(buckets, verify)
+    groups = link_buckets(buckets, verify, lambda a, b: F.abs(a["size"] - b["size"]) <= max_edits)
     grouped = materialize(places.join(groups, "id", "left").select(
         "doc", "number", F.coalesce("component", "id").alias("line")), "line-groups")
     first = grouped.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), F.count("*").alias("times"))

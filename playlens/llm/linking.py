@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.llm.tables import materialize
 
-PIVOT_ROUNDS = 2
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -52,34 +51,46 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return buckets.join(shared.select("key"), "key")
 
 
-def link_buckets(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Groups (id, component) of the ids that ``verify`` links among those sharing a bucket (key, id).
+def link_buckets(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                 comparable: Callable[[Column, Column], Column],
+                 first_key: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+    """Groups (id, component) of the ids that ``verify`` links among those sharing a bucket (key, id, traits).
 
-    ``verify`` takes distinct pairs (a, b), a < b, and returns those that are linked. First every id
-    is compared with one pivot per bucket, another one in each round, which joins large groups of
-    copies through few pairs. Then all pairs are compared that share a bucket and still lie in
-    different groups. So each pair that shares a bucket is either verified or already connected.
+    ``comparable`` tells from the traits of two ids whether a link is possible at all; it is part of the
+    joins, so other pairs never become rows. ``verify`` takes distinct pairs (a, b), a < b, and returns
+    those that are linked. First every id is compared with one pivot per bucket: the id that shares
+    buckets with most others, as the original of a large group of edited copies does. That joins large
+    groups through few pairs. Then all pairs are compared that share a bucket and still lie in
+    different groups. So each pair that shares a bucket is either examined or already connected. With ``first_key``, the
+    first key that the traits share, a pair comes up in that bucket only.
     """
     spark = buckets.sparkSession
+    crowd = buckets.groupBy("key").agg(F.count("*").alias("crowd"))
+    partners = buckets.join(crowd, "key").groupBy("id").agg(F.sum("crowd").alias("partners"))
+    buckets = materialize(buckets.join(partners, "id"), "ranked-buckets")
     groups, links, tested = None, None, None
-    for step in range(PIVOT_ROUNDS + 1):
+    for pivots in (True, False):
         if groups is None:
             members = buckets.withColumn("group", F.col("id"))
         else:
-            members = buckets.join(groups, "id", "left").select(
-                "key", "id", F.coalesce("component", "id").alias("group"))
+            members = buckets.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
         mixed = members.groupBy("key").agg(
             F.min("group").alias("lo"), F.max("group").alias("hi"),
-            F.min(F.struct(F.xxhash64("id", "key", F.lit(step)), "id", "group")).alias("pivot")).filter("lo < hi")
-        if step < PIVOT_ROUNDS:
-            near = members.join(mixed.select("key", F.col("pivot.id").alias("other"), F.col("pivot.group").alias("og")),
-                                "key").filter(F.col("group") != F.col("og"))
+            F.min(F.struct(-F.col("partners"), "id", "group")).alias("pivot")).filter("lo < hi")
+        if pivots:
+            pivot = mixed.select("key", F.col("pivot.id").alias("other_id"), F.col("pivot.group").alias("other_group"))
+            others = pivot.join(buckets.select("key", F.col("id").alias("other_id"), F.col("traits").alias("other_traits")),
+                                ["key", "other_id"])
+            chosen = F.col("group") != F.col("other_group")
         else:
-            open_members = materialize(members.join(mixed.select("key"), "key"), "open-buckets")
-            near = open_members.join(
-                open_members.select("key", F.col("id").alias("other"), F.col("group").alias("og")), "key"
-            ).filter(F.col("group") < F.col("og"))
-        pairs = near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+            members = materialize(members.join(mixed.select("key"), "key").select("key", "id", "traits", "group"), "open-buckets")
+            others = members.toDF("key", *[f"other_{c}" for c in ("id", "traits", "group")])
+            chosen = F.col("group") < F.col("other_group")
+            if first_key:
+                chosen &= F.col("key") == first_key(F.col("traits"), F.col("other_traits"))
+        near = members.join(others.withColumnRenamed("key", "other_key"), (F.col("key") == F.col("other_key")) & chosen
+                            & comparable(F.col("traits"), F.col("other_traits")))
+        pairs = near.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")

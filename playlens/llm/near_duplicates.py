@@ -1,6 +1,6 @@
 """Near-duplicate documents by HyperMinHash sketches.
 
-A text's set is its distinct five-word shingles. Its shingle hashes fall into 120 buckets; each
+A text's set is its distinct five-word shingles. Its shingle hashes fall into 240 buckets; each
 bucket keeps its smallest hash as a 16-bit register, the count of leading zeros and ten bits of
 mantissa. Documents that agree in all five registers of one of 24 bands are candidates. An
 estimate from the registers, corrected for accidental agreement, drops most wrong ones, and the
@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.llm.linking import link_buckets, shared_buckets
@@ -24,7 +24,8 @@ from playlens.llm.words import bounded, mix, shingle_sets
 
 BANDS = 24
 BAND_ROWS = 5
-REGISTERS = BANDS * BAND_ROWS
+# Twice as many registers as the bands need: the others sharpen the estimate.
+REGISTERS = 2 * BANDS * BAND_ROWS
 MANTISSA_BITS = 10
 MIN_PERCENT = 85
 # An estimate this many standard deviations below the wanted similarity rules a pair out.
@@ -50,7 +51,7 @@ def band_keys(sketches: np.ndarray) -> np.ndarray:
     n = len(sketches)
     twice = np.concatenate([sketches, sketches], axis=1)
     place = np.where(twice > 0, np.arange(2 * REGISTERS), 2 * REGISTERS)
-    following = np.minimum.accumulate(place[:, ::-1], axis=1)[:, ::-1][:, :REGISTERS]
+    following = np.minimum.accumulate(place[:, ::-1], axis=1)[:, ::-1][:, :REGISTERS:2]
     filled = np.take_along_axis(twice, np.minimum(following, 2 * REGISTERS - 1), axis=1).astype(np.uint64)
     filled = filled.reshape(n, BANDS, BAND_ROWS)
     keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (n, BANDS))
@@ -68,12 +69,16 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in np.flatnonzero(full):
             sketches[i] = registers(sets[i])
         bands = pa.array(band_keys(sketches).view(np.int64).ravel()) if len(sets) else pa.array([], pa.int64())
+        # Four bits of each register, sixteen to an integer; 0 still marks an empty bucket.
+        short = np.where(sketches > 0, sketches % 15 + 1, 0).astype(np.uint8)
+        short = (short[:, ::2] | short[:, 1::2] << 4).view(np.int64).ravel()
         yield pa.RecordBatch.from_arrays([
             ids.cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
             pa.array([s.tobytes() for s in sketches], pa.binary()),
             pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BANDS, pa.int32()), bands),
-        ], ["id", "n_shingles", "content", "registers", "bands"])
+            pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * (REGISTERS // 16), pa.int32()), pa.array(short)),
+        ], ["id", "n_shingles", "content", "registers", "bands", "short"])
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,6 +108,31 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
     return np.maximum(0, (equal - chance) / (1 - chance)), used
 
 
+def _comparable(min_percent: int):
+    """A first look at two documents of a bucket: their sizes, and how many short registers agree."""
+    wanted = min_percent / 100
+
+    def full(x: Column) -> Column:
+        """How many of the sixteen registers in an integer are not zero."""
+        for shift in (2, 1):
+            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
+        return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0), lambda total, x: total + x)
+
+    def comparable(a: Column, b: Column) -> Column:
+        larger = F.greatest(a["n_shingles"], b["n_shingles"])
+        used = total(F.zip_with(a["short"], b["short"], lambda x, y: full(x.bitwiseOR(y))))
+        equal = used - total(F.zip_with(a["short"], b["short"], lambda x, y: full(x.bitwiseXOR(y))))
+        # The fewer shingles stay outside the registers, the less the estimate can err.
+        spread = F.sqrt(wanted * (1 - wanted) * used * F.greatest(F.lit(0.0), 1 - used / larger))
+        return (F.least(a["n_shingles"], b["n_shingles"]) * 100 >= larger * min_percent) & (
+            equal + 1 >= wanted * used - ESTIMATE_MARGIN * spread)
+
+    return comparable
+
+
 def _plausible(min_percent: int):
     wanted = min_percent / 100
 
@@ -128,10 +158,11 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = materialize(texts.mapInArrow(
-        _sketch, "id long, n_shingles long, content binary, registers binary, bands array<long>"), "sketches")
+        _sketch, "id long, n_shingles long, content binary, registers binary, bands array<long>, short array<long>"), "sketches")
     classes = sketches.filter("content is not null").groupBy("content").agg(F.min("id").alias("first"))
     firsts = sketches.join(classes.select(F.col("first").alias("id")), "id")
-    buckets = materialize(shared_buckets(firsts.select(F.explode("bands").alias("key"), "id")), "buckets")
+    buckets = materialize(shared_buckets(firsts.select(F.explode("bands").alias("key"), "id", F.struct("n_shingles", "short", "bands").alias("traits"))),
+                          "buckets")
     sets = materialize(texts.join(buckets.select("id").distinct(), "id", "left_semi").mapInArrow(
         _shingles, "id long, shingles array<long>"), "shingles")
     small = sketches.select("id", "n_shingles", "registers")
@@ -142,16 +173,14 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
             return df.join(table.toDF(side, *[f"{c}_{side}" for c in table.columns[1:]]), side)
 
         likely = attach(attach(pairs, small, "a"), small, "b")
-        # Sets whose sizes differ too much can't be similar enough.
-        likely = likely.filter(F.least("n_shingles_a", "n_shingles_b") * 100
-                               >= F.greatest("n_shingles_a", "n_shingles_b") * min_percent)
         likely = likely.filter(plausible("registers_a", "registers_b", "n_shingles_a", "n_shingles_b"))
         both = attach(attach(likely.select("a", "b"), sets, "a"), sets, "b")
         common = F.size(F.array_intersect("shingles_a", "shingles_b"))
         return both.withColumn("common", common).filter(
             F.col("common") * 100 >= (F.size("shingles_a") + F.size("shingles_b") - F.col("common")) * min_percent)
 
-    groups = link_buckets(buckets, verify).withColumnRenamed("id", "first")
+    groups = link_buckets(buckets, verify, _comparable(min_percent),
+                          lambda a, b: F.array_min(F.array_intersect(a["bands"], b["bands"]))).withColumnRenamed("id", "first")
     return (sketches.select("id", "n_shingles", "content").join(classes, "content", "left")
             .join(groups, "first", "left")
             .withColumn("component_id", F.coalesce("component", "first", "id"))
