@@ -28,54 +28,57 @@ PIECE_CHARS = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 
 
-def segments(length: int, count: int) -> list[tuple[int, int]]:
-    """Start and size of ``count`` nearly even segments; the longer ones come last."""
-    base, longer = divmod(length, count)
-    sizes = [base + (i >= count - longer) for i in range(count)]
-    return [(sum(sizes[:i]), size) for i, size in enumerate(sizes)]
+def segment(length: np.ndarray, number: int, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and size of a segment in lines of the given lengths; the longer segments come last."""
+    count = max_edits + 1
+    base, longer = np.divmod(length, count)
+    return number * base + np.maximum(0, number - (count - longer)), base + (number >= count - longer)
 
 
-def probes(length: int, max_edits: int) -> list[tuple[int, int, int, int]]:
-    """Substrings of a line that can equal a segment of a line no longer than it.
+def probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
+    """Where a line can hold a segment of a line no longer than itself.
 
-    Each is (length of the other line, segment number, start, size). Starts are limited from both
-    ends: the edits before and behind the segment together stay within ``max_edits``.
+    Each is (how much shorter the other line is, segment number, offset from the segment's start
+    there). The edits before and behind the segment together stay within ``max_edits``, which limits
+    the offset from both ends.
     """
-    found = []
-    for other in range(max(0, length - max_edits), length + 1):
-        shift = length - other
-        for number, (start, size) in enumerate(segments(other, max_edits + 1)):
+    for shorter in range(max_edits + 1):
+        for number in range(max_edits + 1):
             behind = max_edits - number
-            low = max(0, start - number, start + shift - behind)
-            high = min(length - size, start + number, start + shift + behind)
-            found += [(other, number, at, size) for at in range(low, high + 1)]
-    return found
-
-
-def signature_keys(texts: list[str], max_edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the segments and substrings of lines: (row, key, whether it is a segment)."""
-    rows, keys, own = [np.empty(0, int)], [np.empty(0, np.uint64)], [np.empty(0, bool)]
-    lengths = np.array([len(t) for t in texts], int)
-    for length in np.unique(lengths).tolist():
-        places = [(length, i, start, size, True) for i, (start, size) in enumerate(segments(length, max_edits + 1))]
-        places += [(*p, False) for p in probes(length, max_edits)]
-        powers = np.full(length, BASE, np.uint64)
-        powers[:1] = 1
-        powers = np.multiply.accumulate(powers)
-        same = np.flatnonzero(lengths == length)
-        step = max(1, PIECE_CHARS // max(1, length))
-        for run in np.split(same, range(step, len(same), step)):
-            chars = np.frombuffer("".join(texts[i] for i in run).encode("utf-32-le", "replace"), np.uint32)
-            total = np.zeros((len(run), length + 1), np.uint64)
-            np.cumsum(mix(chars).reshape(len(run), length) * powers, axis=1, out=total[:, 1:])
-            for other, number, start, size, segment in places:
-                # One common exponent makes equal substrings equal wherever they start.
-                factor = np.uint64(pow(BASE, (1 << 40) - start, 1 << 64))
-                place = np.uint64((other * (max_edits + 1) + number + 1) * 0xD1342543DE82EF95 % (1 << 64))
-                keys.append(mix((total[:, start + size] - total[:, start]) * factor ^ place))
-                rows.append(run)
-                own.append(np.full(len(run), segment))
-    return np.concatenate(rows), np.concatenate(keys), np.concatenate(own)
+            for offset in range(max(-number, shorter - behind), min(number, shorter + behind) + 1):
+                yield shorter, number, offset
+
+
+def signature_keys(texts: list[str], max_edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the segments and substrings of lines: (row, key, whether it is a segment), and a mark per line.
+
+    An edit changes at most two bits of a mark: they say which characters occur an odd number of times.
+    """
+    chars = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32)
+    length = np.fromiter(map(len, texts), np.int64, len(texts))
+    begin = np.cumsum(length) - length
+    # Sums of character values times powers of a base; the inverse power moves a substring to the front.
+    powers, inverse = (np.multiply.accumulate(np.append(np.uint64(1), np.full(len(chars), x, np.uint64)))
+                       for x in (BASE, pow(BASE, -1, 1 << 64)))
+    total = np.append(np.uint64(0), np.cumsum(mix(chars) * powers[:-1]))
+    rows, keys, own = [], [], []
+    places = [(0, number, 0, True) for number in range(max_edits + 1)] + [(*p, False) for p in probes(max_edits)]
+    for shorter, number, offset, is_segment in places:
+        other = length - shorter
+        start, size = segment(other, number, max_edits)
+        start = start + offset
+        fits = np.flatnonzero((other >= 0) & (start >= 0) & (start + size <= length))
+        low = (begin + start)[fits]
+        value = (total[low + size[fits]] - total[low]) * inverse[low]
+        place = (other[fits] * (max_edits + 1) + number + 1).astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
+        keys.append(mix(value ^ place))
+        rows.append(fits)
+        own.append(np.full(len(fits), is_segment))
+    marks = np.zeros(len(texts), np.int64)
+    if len(chars):
+        filled = np.flatnonzero(length)
+        marks[filled] = np.bitwise_xor.reduceat(np.int64(1) << (chars % 64).astype(np.int64), begin[filled])
+    return np.concatenate(rows), np.concatenate(keys), np.concatenate(own), marks
 
 
 def edit_distance(a: str, b: str, limit: int) -> int:
@@ -113,9 +116,12 @@ def edit_distance(a: str, b: str, limit: int) -> int:
 def _signatures(max_edits: int):
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows, keys, own = signature_keys(batch["line"].tolist(), max_edits)
-            yield pd.DataFrame({"key": keys.view(np.int64), "id": batch["id"].to_numpy()[rows],
-                                "size": batch["line"].str.len().to_numpy(np.int32)[rows], "segment": own})
+            piece = batch["line"].str.len().cumsum() // PIECE_CHARS
+            for _, part in batch.groupby(piece.to_numpy()):
+                rows, keys, own, marks = signature_keys(part["line"].tolist(), max_edits)
+                size = part["line"].str.len().to_numpy(np.int32)
+                yield pd.DataFrame({"key": keys.view(np.int64), "id": part["id"].to_numpy()[rows], "size": size[rows],
+                                    "marks": marks[rows], "segment": own})
 
     return sign
 
@@ -147,9 +153,9 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     places = materialize(lines_of(texts).select("doc", "number", "id"), "line-places")
     long_lines = lines_of(texts).filter(F.length("line") >= min_edit_chars)
     keys = materialize(long_lines.select("id", "line").mapInPandas(
-        _signatures(max_edits), "key long, id long, size int, segment boolean"), "line-keys")
+        _signatures(max_edits), "key long, id long, size int, marks long, segment boolean"), "line-keys")
     shared = keys.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.max("segment").alias("segment"))
-    buckets = materialize(keys.select("key", "id", F.struct("size").alias("traits")).join(shared.filter("lo < hi and segment").select("key"), "key")
+    buckets = materialize(keys.select("key", "id", F.struct("size", "marks").alias("traits")).join(shared.filter("lo < hi and segment").select("key"), "key")
                           .distinct(), "line-buckets")
     firsts = places.join(buckets.select("id").distinct(), "id").groupBy("id").agg(F.min("doc").alias("doc"))
     wanted = firsts.select("doc").distinct()
@@ -161,7 +167,8 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         both = pairs.join(contents.toDF("a", "line_a"), "a").join(contents.toDF("b", "line_b"), "b")
         return both.filter(within("line_a", "line_b"))
 
-    groups = link_buckets(buckets, verify, lambda a, b: F.abs(a["size"] - b["size"]) <= max_edits)
+    groups = link_buckets(buckets, verify, lambda a, b: (F.abs(a["size"] - b["size"]) <= max_edits) & (
+        F.bit_count(a["marks"].bitwiseXOR(b["marks"])) <= 2 * max_edits))
     grouped = materialize(places.join(groups, "id", "left").select(
         "doc", "number", F.coalesce("component", "id").alias("line")), "line-groups")
     first = grouped.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), F.count("*").alias("times"))
