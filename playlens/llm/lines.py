@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.linking import link_buckets, shared_buckets
+from playlens.llm.linking import link_buckets
 from playlens.llm.tables import materialize
 from playlens.llm.words import mix
 
@@ -154,9 +154,11 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     long_lines = lines_of(texts).filter(F.length("line") >= min_edit_chars)
     keys = materialize(long_lines.select("id", "line").mapInPandas(
         _signatures(max_edits), "key long, id long, size int, marks long, segment boolean"), "line-keys")
-    shared = keys.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.max("segment").alias("segment"))
-    buckets = materialize(keys.select("key", "id", F.struct("size", "marks").alias("traits")).join(shared.filter("lo < hi and segment").select("key"), "key")
-                          .distinct(), "line-buckets")
+    shared = keys.groupBy("key").agg(
+        F.min("id").alias("lo"), F.max("id").alias("hi"), F.max("segment").alias("segment"))
+    buckets = keys.select("key", "id", F.struct("size", "marks").alias("traits")).join(
+        shared.filter("lo < hi and segment").select("key"), "key")
+    buckets = materialize(buckets.distinct(), "line-buckets")
     firsts = places.join(buckets.select("id").distinct(), "id").groupBy("id").agg(F.min("doc").alias("doc"))
     wanted = firsts.select("doc").distinct()
     found = lines_of(texts.join(wanted, "doc", "left_semi")).select("doc", "id", "line").join(firsts, ["doc", "id"])

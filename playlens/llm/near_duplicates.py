@@ -30,6 +30,8 @@ MANTISSA_BITS = 10
 MIN_PERCENT = 85
 # An estimate this many standard deviations below the wanted similarity rules a pair out.
 ESTIMATE_MARGIN = 4.5
+SKETCH_SCHEMA = ("id long, n_shingles long, content binary, registers binary, bands array<long>, "
+                 "short array<long>")
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -157,12 +159,11 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sketches = materialize(texts.mapInArrow(
-        _sketch, "id long, n_shingles long, content binary, registers binary, bands array<long>, short array<long>"), "sketches")
+    sketches = materialize(texts.mapInArrow(_sketch, SKETCH_SCHEMA), "sketches")
     classes = sketches.filter("content is not null").groupBy("content").agg(F.min("id").alias("first"))
     firsts = sketches.join(classes.select(F.col("first").alias("id")), "id")
-    buckets = materialize(shared_buckets(firsts.select(F.explode("bands").alias("key"), "id", F.struct("n_shingles", "short", "bands").alias("traits"))),
-                          "buckets")
+    traits = F.struct("n_shingles", "short", "bands").alias("traits")
+    buckets = materialize(shared_buckets(firsts.select(F.explode("bands").alias("key"), "id", traits)), "buckets")
     sets = materialize(texts.join(buckets.select("id").distinct(), "id", "left_semi").mapInArrow(
         _shingles, "id long, shingles array<long>"), "shingles")
     small = sketches.select("id", "n_shingles", "registers")
