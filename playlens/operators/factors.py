@@ -111,13 +111,8 @@ def recommend_for_users(model: ALSModel, users: DataFrame, k: int, user_col: str
     ``users`` has one column of user ids. Output (user_col, recommendations
     array<struct<item_col:int, rating:float>>), by rating descending.
     """
-    ids = users.select(F.col(users.columns[0]).cast("int").alias(model.getUserCol())).distinct()
-    recs = model.recommendForUserSubset(ids, k)
-    return recs.select(
-        F.col(model.getUserCol()).alias(user_col),
-        F.col("recommendations").cast(
-            T.ArrayType(T.StructType([T.StructField(item_col, T.IntegerType()),
-                                      T.StructField("rating", T.FloatType())]))).alias("recommendations"))
+    ids = users.select(F.col(users.columns[0]).cast("int").alias("id")).distinct()
+    return _top_lists(model.userFactors.join(ids, "id", "left_semi"), model.itemFactors, k, user_col, item_col)
 
 
 def recommend_all(model: ALSModel, k: int, user_col: str = "user_label",
@@ -127,7 +122,11 @@ def recommend_all(model: ALSModel, k: int, user_col: str = "user_label",
     Scored with the exact block top-k over the model's factor tables (ties by item id, so the
     lists are reproducible); the ratings are the dot products, stored as float like the model's.
     """
-    flat = block_top_k(model.userFactors, model.itemFactors, k)
+    return _top_lists(model.userFactors, model.itemFactors, k, user_col, item_col)
+
+
+def _top_lists(user_factors: DataFrame, item_factors: DataFrame, k: int, user_col: str, item_col: str) -> DataFrame:
+    flat = block_top_k(user_factors, item_factors, k)
     lists = lists_from_flat(flat, user_col="query", item_col="cand", struct_item=item_col,
                             struct_score="rating")
     return lists.select(

@@ -193,7 +193,8 @@ def similar_items(item_factors: DataFrame, n: int, **block_options) -> DataFrame
     unit = normalized(item_factors)
     flat = block_top_k(unit, unit, n, exclude_self=True, **block_options)
     return flat.select(F.col("query").alias("id"), F.col("rank").alias("position"),
-                       F.col("cand").alias("neighbour_id"), F.col("score").alias("similarity"))
+                       F.col("cand").alias("neighbour_id"),
+                       F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "score")).alias("similarity"))
 
 
 # --- approximate search -----------------------------------------------------------------------

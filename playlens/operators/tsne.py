@@ -312,15 +312,3 @@ def tsne_map(points: DataFrame, start: DataFrame, workdir: str, params: TsnePara
         moved.coalesce(files).write.mode("overwrite").parquet(current)
         field_bc.destroy()
     return spark.read.parquet(current).select("id", "x", "y")
-
-
-def kl_divergence(edges: DataFrame, positions: DataFrame, n_points: int) -> float:
-    """KL(P || Q) of a map, with Q's normaliser from the grid field (a quality measure)."""
-    field = field_at(positions, n_points)
-    pj = positions.select(F.col("id").alias("j"), F.col("x").alias("_xj"), F.col("y").alias("_yj"))
-    pi = positions.select(F.col("id").alias("i"), F.col("x").alias("_xi"), F.col("y").alias("_yi"))
-    dx, dy = F.col("_xi") - F.col("_xj"), F.col("_yi") - F.col("_yj")
-    q = F.lit(1.0) / (F.lit(1.0) + dx * dx + dy * dy) / F.lit(field.z)
-    row = (edges.filter(F.col("p") > 0).join(pj, "j").join(pi, "i")
-           .agg(F.sum(F.col("p") * F.log(F.col("p") / q))).first())
-    return float(row[0] or 0.0)

@@ -167,16 +167,16 @@ def read_labeled_splits(spark: SparkSession, output: str, splits=SPLITS) -> Data
     return out.select(*LABELED_COLUMNS)
 
 
-def prepare_indexed_splits(spark: SparkSession, data_dir: str, n: int = DEFAULT_TAIL_ROWS,
+def prepare_indexed_splits(spark: SparkSession, data_dir: str, n: int | None = DEFAULT_TAIL_ROWS,
                            output: str | None = None, train_partitions: int | None = None) -> DataFrame:
-    """The preprocessing job: last ``n`` train rows, labels fitted on them and on the catalog,
+    """The preprocessing job: last ``n`` train rows (None: all), labels fitted on them and on the catalog,
     all three splits labeled and written below ``output`` (which must not exist yet).
 
     Returns the written splits as one table (split, user_id, count, track_id, user_label,
     track_label).
     """
     data = PlayData(spark, data_dir)
-    tail = subset.tail_rows(data.raw("train", with_position=True), n).drop("position")
+    tail = data.train if n is None else subset.tail_rows(data.raw("train", with_position=True), n).drop("position")
     users = indexing.user_labels(tail)
     tracks = data.track_labels
     labeled = label_splits({"train": tail, "validation": data.validation, "test": data.test}, users, tracks)
@@ -258,10 +258,13 @@ def label_arriving_plays(spark: SparkSession, data_dir: str, incoming: str, outp
 
     data = PlayData(spark, data_dir)
     root = (output or work_path(spark, "labeling-stream")).rstrip("/")
-    for name, labels in (("user_labels", data.user_labels.select("user_id", "user_label")),
-                         ("track_labels", data.track_labels)):
-        if not path_exists(spark, f"{root}/{name}"):
-            write_table(labels, f"{root}/{name}")
+    for name, labels in (("user_labels", lambda: data.user_labels.select("user_id", "user_label")),
+                         ("track_labels", lambda: data.track_labels)):
+        if path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            continue
+        if path_exists(spark, f"{root}/{name}"):
+            raise RuntimeError(f"{root}/{name} was not written to its end; remove it and start again")
+        write_table(labels(), f"{root}/{name}")
     query = start_labeling_stream(spark, incoming, f"{root}/user_labels", f"{root}/track_labels",
                                   f"{root}/out", f"{root}/stream-checkpoint", available_now=available_now,
                                   max_files_per_trigger=max_files_per_trigger)

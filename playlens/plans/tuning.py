@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import itertools
 import math
-import time
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import counts, factors, ranking, regression, topk
-from playlens.plans.labeling import prepare_indexed_splits
+from playlens.plans.labeling import DEFAULT_TAIL_ROWS, prepare_indexed_splits, read_labeled_splits
 from playlens.session import work_path
 from playlens.sources import path_exists, read_table, write_table
 
@@ -95,9 +94,16 @@ def tuning_inputs(indexed: DataFrame, split: str = "validation", rating: str = "
     return TuningInputs(train, pairs, sizes, eval_rows, [train, pairs, sizes])
 
 
-def indexed_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the preprocessing job into a new work folder and return its labeled splits."""
-    return prepare_indexed_splits(spark, data_dir)
+def indexed_splits(spark: SparkSession, data_dir: str, labeled_dir: str | None = None,
+                   n: int | None = DEFAULT_TAIL_ROWS) -> DataFrame:
+    """The labeled splits stored in ``labeled_dir``, so that jobs and saved models share their labels.
+
+    Without it the preprocessing job runs into a new work folder, on the last ``n`` train rows or
+    on all of them if ``n`` is None.
+    """
+    if labeled_dir is not None:
+        return read_labeled_splits(spark, labeled_dir)
+    return prepare_indexed_splits(spark, data_dir, n)
 
 
 # --- scoring a model ------------------------------------------------------------------------
@@ -238,10 +244,11 @@ def _fit_point(inputs: TuningInputs, point: tuple[int, float, float], iterations
 
 def tune_als_map_grid(spark: SparkSession, data_dir: str,
                       points: Iterable[tuple[int, float, float]] | None = None,
-                      output: str | None = None, parallelism: int = 4) -> DataFrame:
+                      output: str | None = None, parallelism: int = 4,
+                      labeled_dir: str | None = None) -> DataFrame:
     """The tuning job: an untuned fit first, then the rank x alpha x reg grid scored by MAP@100
     on validation; results table, progress for restarts, and the best model below ``output``."""
-    inputs = tuning_inputs(indexed_splits(spark, data_dir))
+    inputs = tuning_inputs(indexed_splits(spark, data_dir, labeled_dir))
     try:
         baseline = _fit_point(inputs, BASELINE_POINT)
         users, value = model_map(baseline, inputs)
@@ -255,10 +262,11 @@ def tune_als_map_grid(spark: SparkSession, data_dir: str,
 
 def tune_als_grid_shard(spark: SparkSession, data_dir: str,
                         points: Iterable[tuple[int, float, float]] = SHARD_POINTS,
-                        output: str | None = None, parallelism: int = 4) -> DataFrame:
+                        output: str | None = None, parallelism: int = 4,
+                        labeled_dir: str | None = None) -> DataFrame:
     """One shard of the grid as its own job: results (first best within the shard), progress
     for restarts and the shard's best model below ``output``."""
-    inputs = tuning_inputs(indexed_splits(spark, data_dir))
+    inputs = tuning_inputs(indexed_splits(spark, data_dir, labeled_dir))
     try:
         return run_grid(spark, list(points), inputs, output=output or work_path(spark, "als_grid_shard"),
                         parallelism=parallelism)
@@ -297,7 +305,9 @@ def merge_grid_shards(spark: SparkSession, data_dir: str, output: str | None = N
     shard_points = [list(itertools.product((10, 20), GRID_ALPHAS, (0.001,))),
                     list(itertools.product((40, 60), GRID_ALPHAS, (0.001,)))]
     base = output or work_path(spark, "als_grid_shards")
-    tables = [tune_als_grid_shard(spark, data_dir, pts, output=f"{base}/shard{i}")
+    labeled = f"{base}/labeled"
+    prepare_indexed_splits(spark, data_dir, output=labeled)
+    tables = [tune_als_grid_shard(spark, data_dir, pts, output=f"{base}/shard{i}", labeled_dir=labeled)
               for i, pts in enumerate(shard_points, start=1)]
     merged = merge_shard_tables(tables, full_grid())
     write_table(merged.coalesce(1), f"{base}/merged")
@@ -306,9 +316,10 @@ def merge_grid_shards(spark: SparkSession, data_dir: str, output: str | None = N
 
 def tune_als_rmse_grid(spark: SparkSession, data_dir: str,
                        points: Iterable[tuple[int, float, float]] | None = None,
-                       output: str | None = None, parallelism: int = 4) -> DataFrame:
+                       output: str | None = None, parallelism: int = 4,
+                       labeled_dir: str | None = None) -> DataFrame:
     """Early tuning job: the grid scored by validation RMSE (unknown pairs dropped), lowest wins."""
-    inputs = tuning_inputs(indexed_splits(spark, data_dir))
+    inputs = tuning_inputs(indexed_splits(spark, data_dir, labeled_dir))
     try:
         table = run_grid(spark, list(points) if points is not None else rmse_grid(), inputs, metric="rmse",
                          output=output or work_path(spark, "als_rmse_grid"), parallelism=parallelism)
@@ -319,9 +330,10 @@ def tune_als_rmse_grid(spark: SparkSession, data_dir: str,
 
 def tune_als_log_counts(spark: SparkSession, data_dir: str,
                         points: Iterable[tuple[int, float, float]] = (LOG_COUNT_POINT,),
-                        output: str | None = None) -> DataFrame:
+                        output: str | None = None,
+                        labeled_dir: str | None = None) -> DataFrame:
     """ALS with log(count + 1) as preference strength, scored by MAP@100 on validation."""
-    indexed = counts.with_log_counts(indexed_splits(spark, data_dir))
+    indexed = counts.with_log_counts(indexed_splits(spark, data_dir, labeled_dir))
     inputs = tuning_inputs(indexed, rating="log_count")
     try:
         return run_grid(spark, list(points), inputs, output=output or work_path(spark, "als_log_counts"))
@@ -340,10 +352,11 @@ def als_factors(spark: SparkSession, data_dir: str, rank: int = 10, iterations:
 
 
 def train_als_single(spark: SparkSession, data_dir: str, rank: int = 5, iterations: int = 2,
-                     output: str | None = None) -> DataFrame:
+                     output: str | None = None,
+                     labeled_dir: str | None = None) -> DataFrame:
     """Early training job: one fit (rank 5, 2 iterations, cold users dropped), saved; returns
     the item factors (id, features)."""
-    inputs = tuning_inputs(indexed_splits(spark, data_dir))
+    inputs = tuning_inputs(indexed_splits(spark, data_dir, labeled_dir))
     try:
         model = factors.fit_als(inputs.train, rank=rank, max_iter=iterations, seed=SEED, cold_start="drop")
         path = output or work_path(spark, "als_single")
@@ -353,9 +366,10 @@ def train_als_single(spark: SparkSession, data_dir: str, rank: int = 5, iteratio
         inputs.release()
 
 
-def als_baseline_map(spark: SparkSession, data_dir: str, k: int = TUNING_K) -> DataFrame:
+def als_baseline_map(spark: SparkSession, data_dir: str, k: int = TUNING_K,
+                     labeled_dir: str | None = None) -> DataFrame:
     """(rank, alpha, reg_param, users, map_value) of the untuned fit's top-100 on validation."""
-    inputs = tuning_inputs(indexed_splits(spark, data_dir))
+    inputs = tuning_inputs(indexed_splits(spark, data_dir, labeled_dir, n=None))
     try:
         model = _fit_point(inputs, BASELINE_POINT)
         users, value = model_map(model, inputs, k)
@@ -367,9 +381,10 @@ def als_baseline_map(spark: SparkSession, data_dir: str, k: int = TUNING_K) -> D
 
 
 def compare_count_transforms(spark: SparkSession, data_dir: str, threshold: int = 2,
-                             point: tuple[int, float, float] = LOG_COUNT_POINT, k: int = TUNING_K) -> DataFrame:
+                             point: tuple[int, float, float] = LOG_COUNT_POINT, k: int = TUNING_K,
+                             labeled_dir: str | None = None) -> DataFrame:
     """Validation MAP@100 of ALS fitted on raw counts, log counts and counts > ``threshold``."""
-    indexed = counts.with_log_counts(indexed_splits(spark, data_dir)).persist()
+    indexed = counts.with_log_counts(indexed_splits(spark, data_dir, labeled_dir, n=None)).persist()
     variants = {
         "raw": (indexed, "count"),
         "log": (indexed, "log_count"),
@@ -390,13 +405,16 @@ def compare_count_transforms(spark: SparkSession, data_dir: str, threshold: int
     return spark.createDataFrame(rows, "variant string, train_rows bigint, users bigint, map_value double")
 
 
-def evaluate_saved_model(spark: SparkSession, data_dir: str, k: int = 10, model_path: str | None = None) -> DataFrame:
+def evaluate_saved_model(spark: SparkSession, data_dir: str, k: int = 10, model_path: str | None = None,
+                         labeled_dir: str | None = None) -> DataFrame:
     """(k, users, map_value) of a saved model's exact top-k lists on the test split.
 
-    Without ``model_path`` the untuned model is fitted and saved first, then loaded back.
+    A model given by ``model_path`` needs the ``labeled_dir`` it was fitted on: its factors are keyed
+    by the labels stored there. Without ``model_path`` the untuned model is fitted and saved first, then loaded back.
     """
-    indexed = indexed_splits(spark, data_dir)
-    inputs = tuning_inputs(indexed, split="test")
+    if model_path is not None and labeled_dir is None:
+        raise ValueError("a saved model can only be evaluated with the labeled splits it was fitted on")
+    inputs = tuning_inputs(indexed_splits(spark, data_dir, labeled_dir), split="test")
     try:
         if model_path is None:
             model_path = work_path(spark, "saved_model")
@@ -409,9 +427,12 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, k: int = 10, model_
 
 
 def evaluate_test_top500(spark: SparkSession, data_dir: str, ks: Sequence[int] = (10, 100, 500),
-                         tuned: str | None = None) -> DataFrame:
+                         tuned: str | None = None,
+                         labeled_dir: str | None = None) -> DataFrame:
     """Final test evaluation of the tuning job's best model: top-500 lists scored at each k.
 
+    map_value is the mean average precision over the full lists, the same in every row.
+
     ``tuned`` is the output folder of :func:`tune_als_map_grid`; without it the tuning job runs
     first.
     """
@@ -419,31 +440,19 @@ def evaluate_test_top500(spark: SparkSession, data_dir: str, ks: Sequence[int] =
         tuned = work_path(spark, "als_map_grid")
         tune_als_map_grid(spark, data_dir, output=tuned)
     model = factors.load_model(f"{tuned.rstrip('/')}/best_model")
-    inputs = tuning_inputs(indexed_splits(spark, data_dir), split="test")
+    inputs = tuning_inputs(indexed_splits(spark, data_dir, labeled_dir), split="test")
     depth = max(ks)
     try:
         lists = exact_lists(model, inputs.sizes.select("user_label"), depth).persist()
         hits = ranking.hits_from_lists(inputs.pairs, lists, item_field="item").persist()
         users = ranking.scored_users(inputs.sizes, lists.select("user_label")).persist()
         at_k = ranking.ranking_at_k(hits, users, ks)
-        full = []
-        for k in ks:
-            ap = ranking.average_precision(hits.filter(F.col("rank") <= k), users)
-            full.append(ranking.mean_average_precision(ap, k).select("k", "map_value"))
-        fulls = full[0]
-        for f in full[1:]:
-            fulls = fulls.unionByName(f)
-        out = at_k.join(fulls, "k").select("k", "users", "map_value", "precision_at_k", "recall_at_k",
-                                           "map_at_k", "ndcg_at_k")
+        full = ranking.mean_average_precision(ranking.average_precision(hits, users), depth).first()["map_value"]
+        out = at_k.withColumn("map_value", F.lit(full).cast("double")).select(
+            "k", "users", "map_value", "precision_at_k", "recall_at_k", "map_at_k", "ndcg_at_k")
         result = out.collect()
         lists.unpersist(), hits.unpersist(), users.unpersist()
     finally:
         inputs.release()
     return spark.createDataFrame(result, out.schema)
 
-
-def timed(fn: Callable[[], object]) -> tuple[object, float]:
-    """Run ``fn`` and return (result, seconds)."""
-    start = time.perf_counter()
-    out = fn()
-    return out, time.perf_counter() - start

@@ -7,8 +7,10 @@ import tempfile
 
 import pytest
 
+from playlens.operators import factors
 from playlens.plans import evaluation, tuning
 from playlens.plans.data import PlayData
+from playlens.plans.labeling import DEFAULT_TAIL_ROWS, prepare_indexed_splits
 from playlens.sources import read_table
 
 
@@ -60,3 +62,27 @@ def test_popularity_grid_marks_one_best(spark, mid_dir):
     rows = evaluation.grid_best(spark, mid_dir).collect()
     assert [r["k"] for r in sorted(rows, key=lambda r: r["run_no"])] == [10, 50, 100]
     assert sum(r["is_best"] for r in rows) == 1
+
+
+def test_baseline_fits_on_every_train_row(spark, small_dir, monkeypatch):
+    """A short tail limits the tuning jobs, not the baseline, which is defined on the whole train split."""
+    fitted, fit = [], tuning._fit_point
+    monkeypatch.setattr(tuning, "_fit_point", lambda inputs, *a: fitted.append(inputs.train.count()) or fit(inputs, *a))
+    monkeypatch.setattr(tuning, "prepare_indexed_splits", lambda spark, data_dir, n: prepare_indexed_splits(
+        spark, data_dir, 100 if n == DEFAULT_TAIL_ROWS else n))
+    tuning.als_baseline_map(spark, small_dir, k=5)
+    assert fitted == [factors.als_input(PlayData(spark, small_dir).labeled_split("train")).count()]
+    assert tuning.indexed_splits(spark, small_dir).filter("split = 'train'").count() <= 100
+
+
+def test_saved_model_keeps_its_labels(spark, small_dir, tmp_path):
+    """The labels stored with a model decide, so the score does not depend on later train rows."""
+    labeled, model = str(tmp_path / "labeled"), str(tmp_path / "model")
+    prepare_indexed_splits(spark, small_dir, output=labeled)
+    inputs = tuning.tuning_inputs(tuning.indexed_splits(spark, small_dir, labeled))
+    factors.save_model(tuning._fit_point(inputs, (5, 0.1, 0.01)), model)
+    first = tuning.evaluate_saved_model(spark, small_dir, 5, model, labeled).first()
+    assert first == tuning.evaluate_saved_model(spark, "no such folder", 5, model, labeled).first()
+    assert 0 <= first["map_value"] <= 1 and first["users"] > 0
+    with pytest.raises(ValueError):
+        tuning.evaluate_saved_model(spark, small_dir, 5, model)
