@@ -24,7 +24,7 @@ MAX_EDITS = 1
 MIN_CHARS = 10
 # Shorter lines must be equal: an edit would change too much of them.
 MIN_EDIT_CHARS = 24
-PIECE_CHARS = 1 << 20
+PIECE_CHARS = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 
 
