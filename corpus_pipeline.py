@@ -7,6 +7,7 @@ and restarted one by one; ``run`` applies them all.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlens.llm.benchmark_leaks import benchmark_leaks
 from playlens.llm.language import UNKNOWN, fit_language_model, identify_language
@@ -24,8 +25,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take lines out of documents that repeat a line of an earlier document."""
-    return drop_repeated_lines(docs).select(*docs.columns)
+    """Take out lines that repeat an earlier line, and documents of which nothing else is left."""
+    left = drop_repeated_lines(docs)
+    emptied = left["repeated_lines"].isNotNull() & (F.trim(left["text"]) == "")
+    return left.filter(~emptied).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
