@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from playlens.llm.tables import materialize
 
 
-
 def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
@@ -53,7 +52,8 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
 
 def link_buckets(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
                  comparable: Callable[[Column, Column], Column],
-                 first_key: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+                 first_key: Callable[[Column, Column], Column] | None = None,
+                 traits: DataFrame | None = None) -> DataFrame:
     """Groups (id, component) of the ids that ``verify`` links among those sharing a bucket (key, id, traits).
 
     ``comparable`` tells from the traits of two ids whether a link is possible at all; it is part of the
@@ -62,9 +62,14 @@ def link_buckets(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
     buckets with most others, as the original of a large group of edited copies does. That joins large
     groups through few pairs. Then all pairs are compared that share a bucket and still lie in
     different groups. So each pair that shares a bucket is either examined or already connected. With ``first_key``, the
-    first key that the traits share, a pair comes up in that bucket only.
+    first key that the traits share, a pair comes up in that bucket only. Wide traits can come as a table
+    (id, traits) of their own: then they are not stored with each bucket but attached for the comparisons.
     """
     spark = buckets.sparkSession
+
+    def with_traits(rows: DataFrame) -> DataFrame:
+        return rows if traits is None else rows.join(traits, "id")
+
     crowd = buckets.groupBy("key").agg(F.count("*").alias("crowd"))
     partners = buckets.join(crowd, "key").groupBy("id").agg(F.sum("crowd").alias("partners"))
     buckets = materialize(buckets.join(partners, "id"), "ranked-buckets")
@@ -79,11 +84,14 @@ def link_buckets(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
             F.min(F.struct(-F.col("partners"), "id", "group")).alias("pivot")).filter("lo < hi")
         if pivots:
             pivot = mixed.select("key", F.col("pivot.id").alias("other_id"), F.col("pivot.group").alias("other_group"))
-            others = pivot.join(buckets.select("key", F.col("id").alias("other_id"), F.col("traits").alias("other_traits")),
-                                ["key", "other_id"])
+            source, on = (buckets, ["key", "other_id"]) if traits is None else (traits, ["other_id"])
+            others = pivot.join(source.withColumnsRenamed({"id": "other_id", "traits": "other_traits"}).select(
+                *on, "other_traits"), on)
+            members = with_traits(members)
             chosen = F.col("group") != F.col("other_group")
         else:
-            members = materialize(members.join(mixed.select("key"), "key").select("key", "id", "traits", "group"), "open-buckets")
+            members = with_traits(members.join(mixed.select("key"), "key")).select("key", "id", "traits", "group")
+            members = materialize(members, "open-buckets")
             others = members.toDF("key", *[f"other_{c}" for c in ("id", "traits", "group")])
             chosen = F.col("group") < F.col("other_group")
             if first_key:

@@ -162,8 +162,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     sketches = materialize(texts.mapInArrow(_sketch, SKETCH_SCHEMA), "sketches")
     classes = sketches.filter("content is not null").groupBy("content").agg(F.min("id").alias("first"))
     firsts = sketches.join(classes.select(F.col("first").alias("id")), "id")
-    traits = F.struct("n_shingles", "short", "bands").alias("traits")
-    buckets = materialize(shared_buckets(firsts.select(F.explode("bands").alias("key"), "id", traits)), "buckets")
+    buckets = materialize(shared_buckets(firsts.select(F.explode("bands").alias("key"), "id")), "buckets")
+    traits = sketches.select("id", F.struct("n_shingles", "short", "bands").alias("traits"))
     sets = materialize(texts.join(buckets.select("id").distinct(), "id", "left_semi").mapInArrow(
         _shingles, "id long, shingles array<long>"), "shingles")
     small = sketches.select("id", "n_shingles", "registers")
@@ -181,7 +181,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
             F.col("common") * 100 >= (F.size("shingles_a") + F.size("shingles_b") - F.col("common")) * min_percent)
 
     groups = link_buckets(buckets, verify, _comparable(min_percent),
-                          lambda a, b: F.array_min(F.array_intersect(a["bands"], b["bands"]))).withColumnRenamed("id", "first")
+                          lambda a, b: F.array_min(F.array_intersect(a["bands"], b["bands"])), traits)
+    groups = groups.withColumnRenamed("id", "first")
     return (sketches.select("id", "n_shingles", "content").join(classes, "content", "left")
             .join(groups, "first", "left")
             .withColumn("component_id", F.coalesce("component", "first", "id"))
