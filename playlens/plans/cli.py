@@ -49,6 +49,8 @@ JOBS = {
     "compare_count_transforms": tuning.compare_count_transforms,
     "evaluate_saved_model": tuning.evaluate_saved_model,
     "evaluate_test_top500": tuning.evaluate_test_top500,
+    "deliver_recommendations": modeling.deliver_recommendations,
+    "recommend_all_users": modeling.recommend_all_users,
     "similar_tracks": modeling.similar_tracks,
     "export_item_factors": modeling.export_item_factors,
     "items_pca_map": exploration.items_pca_map,

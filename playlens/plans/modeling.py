@@ -52,6 +52,38 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output: str | None = Non
     return factors.factor_table(factors.load_model(path))
 
 
+def save_with_labels(fitted: FittedModel, path: str) -> None:
+    """Save a model together with the label tables that its factors are keyed by."""
+    factors.save_model(fitted.model, f"{path}/model")
+    write_table(fitted.data.user_labels.select("user_id", "user_label"), f"{path}/user_labels")
+    write_table(fitted.data.track_labels.select("track_id", "track_label"), f"{path}/track_labels")
+
+
+def deliver_recommendations(spark: SparkSession, data_dir: str, k: int = 500, saved: str | None = None,
+                            output: str | None = None) -> DataFrame:
+    """Every listener's top ``k`` tracks under their original ids: (user_id, position, track_id, rating), written.
+
+    ``saved`` is a folder written by :func:`save_with_labels`. Only that folder is read then, so plays
+    and tracks added since the fit change nothing. Without it a model is fitted and saved first.
+    """
+    if saved is None:
+        saved = work_path(spark, "saved_model")
+        save_with_labels(fit_default(spark, data_dir), saved)
+    model = factors.load_model(f"{saved}/model")
+    ranked = work_path(spark, "ranked_tracks")
+    write_table(topk.block_top_k(model.userFactors, model.itemFactors, k).select(
+        F.col("query").alias("user_label"), F.col("rank").alias("position"), F.col("cand").alias("track_label"),
+        F.col("score").cast("float").alias("rating")), ranked)
+    lists = read_table(spark, ranked)
+    # A few popular tracks stand in most lists, so the join has to know how often each one does.
+    times = lists.groupBy("track_label").agg(F.count("*").alias("rows"))
+    named = lookup_join(lists, read_table(spark, f"{saved}/track_labels"), "track_label", key_rows=times)
+    named = lookup_join(named, read_table(spark, f"{saved}/user_labels"), "user_label")
+    path = output or work_path(spark, "recommendations")
+    write_table(named.select("user_id", "position", "track_id", "rating"), path)
+    return read_table(spark, path)
+
+
 def recommend_for_eval_users(spark: SparkSession, data_dir: str, k: int = 100,
                              split: str = "validation") -> DataFrame:
     """Top-k (track_label, rating) lists from the model for the listeners of an evaluation split."""
