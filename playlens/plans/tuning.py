@@ -10,11 +10,13 @@ model folder; if no point scores, the job fails and saves nothing.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALSModel
@@ -155,8 +157,12 @@ def model_rmse(model_or_factors, inputs: TuningInputs) -> float:
 
 # --- grid search ----------------------------------------------------------------------------
 
-def _point_path(progress: str, run_no: int) -> str:
-    return f"{progress.rstrip('/')}/point={run_no:05d}"
+def progress_path(output: str, inputs: TuningInputs, *settings) -> str:
+    """Where results for these inputs and settings are kept; others have a folder of their own."""
+    rows = [table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
+            for table in (inputs.train, inputs.eval_rows)]
+    key = repr(([tuple(row) for row in rows], settings))
+    return f"{output.rstrip('/')}/progress/{hashlib.sha256(key.encode()).hexdigest()[:16]}"
 
 
 def run_grid(
@@ -174,19 +180,21 @@ def run_grid(
 ) -> DataFrame:
     """Fit one model per (rank, alpha, reg_param) point and score it.
 
-    ``output`` receives ``progress/`` (one row per finished point, reused on restart),
-    ``results/`` (the results table with ``is_best``) and ``best_model/``. ``metric`` is
+    ``output`` receives ``progress/`` (one row per finished point, reused by a restart with the same
+    data, k, iterations and seed, also if the list of points changed), ``results/`` (the results table with ``is_best``) and ``best_model/``. ``metric`` is
     ``map_value`` (maximised) or ``rmse`` (minimised). ``parallelism`` > 1 fits several points
     at once from driver threads; results keep grid order either way.
     """
-    progress = f"{output.rstrip('/')}/progress"
+    progress = progress_path(output, inputs, metric, k, iterations, seed)
+    higher_is_better = metric == "map_value"
     points = [(int(r), float(a), float(g)) for r, a, g in points]
     finished: dict[tuple[int, float, float], float] = {}
     if path_exists(spark, progress):
         for row in read_table(spark, progress).collect():
             finished[(int(row["rank"]), float(row["alpha"]), float(row["reg_param"]))] = float(row[metric])
     done: dict[int, float] = {i: finished[p] for i, p in enumerate(points, start=1) if p in finished}
-    models: dict[int, ALSModel] = {}
+    best: dict[int, ALSModel] = {}  # only the best model so far: Spark stores the factors of each one held
+    lock = Lock()
 
     def evaluate(run_no: int) -> None:
         rank, alpha, reg = points[run_no - 1]
@@ -195,9 +203,17 @@ def run_grid(
         value = model_map(model, inputs, k)[1] if metric == "map_value" else model_rmse(model, inputs)
         row = spark.createDataFrame([(run_no, rank, alpha, reg, value)],
                                     f"run_no int, rank int, alpha double, reg_param double, {metric} double")
-        write_table(row.coalesce(1), _point_path(progress, run_no), mode="overwrite")
-        done[run_no] = value
-        models[run_no] = model
+        write_table(row.coalesce(1), f"{progress}/point={rank}_{alpha}_{reg}", mode="overwrite")
+        with lock:
+            done[run_no] = value
+            rivals = sorted({run_no, *best})
+            try:
+                marks = mark_best([{metric: done[i]} for i in rivals], metric, higher_is_better=higher_is_better)
+            except GridError:
+                return
+            if marks[rivals.index(run_no)]["is_best"]:
+                best.clear()
+                best[run_no] = model
 
     todo = [i for i in range(1, len(points) + 1) if i not in done]
     if parallelism > 1:
@@ -209,14 +225,14 @@ def run_grid(
 
     results = [{"rank": points[i - 1][0], "alpha": points[i - 1][1], "reg_param": points[i - 1][2],
                 metric: done[i]} for i in range(1, len(points) + 1)]
-    marked = mark_best(results, metric, higher_is_better=(metric == "map_value"))
+    marked = mark_best(results, metric, higher_is_better=higher_is_better)
     table = spark.createDataFrame(
         marked, f"rank int, alpha double, reg_param double, {metric} double, is_best boolean")
     # results and best model are rebuilt from the progress rows, so a restart replaces them
     write_table(table.coalesce(1), f"{output.rstrip('/')}/results", mode="overwrite")
     if save_best:
         best_no = next(i for i, row in enumerate(marked, start=1) if row["is_best"])
-        model = models.get(best_no)
+        model = best.get(best_no)
         if model is None:  # the best point was finished by an earlier run: refit it (same seed)
             rank, alpha, reg = points[best_no - 1]
             model = factors.fit_als(inputs.train, rank=rank, max_iter=iterations, reg_param=reg,

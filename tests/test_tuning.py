@@ -37,9 +37,7 @@ def test_merge_shards_later_shard_wins_and_grid_order_breaks_ties(spark):
     assert math.isnan(merged[40]["map_value"])
 
 
-def test_grid_restart_skips_finished_points(spark, small_dir):
-    import os
-
+def test_grid_restart_skips_finished_points(spark, small_dir, monkeypatch):
     data = PlayData(spark, small_dir)
     labeled = data.labeled.select("split", "user_label", "track_label", "count")
     inputs = tuning.tuning_inputs(labeled)
@@ -48,9 +46,16 @@ def test_grid_restart_skips_finished_points(spark, small_dir):
     try:
         first = tuning.run_grid(spark, points[:1], inputs, output=out, k=20, save_best=False)
         assert first.count() == 1
-        finished = sorted(os.listdir(f"{out}/progress/point=00001"))
+        fitted, fit = [], factors.fit_als
+        monkeypatch.setattr(factors, "fit_als", lambda *a, **o: fitted.append(o["rank"]) or fit(*a, **o))
+        # The finished point has moved to another place in the list.
+        again = tuning.run_grid(spark, points[::-1], inputs, output=out, k=20, save_best=False)
+        assert fitted == [3]
+        again = tuning.run_grid(spark, points, inputs, output=out, k=20)
+        assert len(fitted) == 2  # only the best point again, to save its model
+        tuning.run_grid(spark, points[:1], inputs, output=out, k=10, save_best=False)
+        assert fitted[2:] == [2]  # another k is another result
         again = tuning.run_grid(spark, points, inputs, output=out, k=20)
-        assert sorted(os.listdir(f"{out}/progress/point=00001")) == finished
         assert again.count() == 2
         assert sum(r["is_best"] for r in again.collect()) == 1
         assert read_table(spark, f"{out}/best_model/itemFactors").count() > 0
