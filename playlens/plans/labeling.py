@@ -145,7 +145,11 @@ def label_splits(splits: Mapping[str, DataFrame], users: DataFrame, tracks: Data
 def write_labeled_splits(labeled: Mapping[str, DataFrame], users: DataFrame, tracks: DataFrame | None,
                          output: str, train_partitions: int | None = None) -> dict[str, str]:
     """Write the labeled splits (train hash-partitioned by user) and the label maps below
-    ``output``; fails if any of the folders already exists. Returns the split paths."""
+    ``output``; writes nothing and fails if any of the folders already exists. Returns the split paths."""
+    names = [*labeled, "user_labels", *(["track_labels"] if tracks is not None else [])]
+    taken = [name for name in names if path_exists(users.sparkSession, f"{output.rstrip('/')}/{name}")]
+    if taken:
+        raise FileExistsError(f"{output} already has {', '.join(taken)}; nothing was written")
     paths = {}
     for name, df in labeled.items():
         path = f"{output.rstrip('/')}/{name}"

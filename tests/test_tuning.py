@@ -91,3 +91,10 @@ def test_saved_model_keeps_its_labels(spark, small_dir, tmp_path):
     assert 0 <= first["map_value"] <= 1 and first["users"] > 0
     with pytest.raises(ValueError):
         tuning.evaluate_saved_model(spark, small_dir, 5, model)
+
+
+def test_labeled_splits_are_written_whole_or_not_at_all(spark, small_dir, tmp_path):
+    (tmp_path / "test").mkdir()
+    with pytest.raises(FileExistsError):
+        prepare_indexed_splits(spark, small_dir, output=str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["test"]
