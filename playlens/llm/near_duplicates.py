@@ -2,8 +2,8 @@
 
 A text's set is its distinct five-word shingles. Its shingle hashes fall into 240 buckets; each
 bucket keeps its smallest hash as a 16-bit register, the count of leading zeros and ten bits of
-mantissa. Documents that agree in all five registers of one of 24 bands are candidates. An
-estimate from the registers, corrected for accidental agreement, drops most wrong ones, and the
+mantissa. Documents that agree in all registers of one band are candidates; the wanted similarity
+sets how many registers a band has, five for 85 percent and four for 80. An estimate from the registers, corrected for accidental agreement, drops most wrong ones, and the
 full sets decide about the rest.
 """
 
@@ -22,10 +22,11 @@ from playlens.llm.linking import link_buckets, shared_buckets
 from playlens.llm.tables import materialize
 from playlens.llm.words import bounded, mix, shingle_sets
 
-BANDS = 24
-BAND_ROWS = 5
+BANDED = 120
 # Twice as many registers as the bands need: the others sharpen the estimate.
-REGISTERS = 2 * BANDS * BAND_ROWS
+REGISTERS = 2 * BANDED
+# The chance that two documents at exactly the wanted similarity share no band stays below this.
+MAX_MISSED = 1e-6
 MANTISSA_BITS = 10
 MIN_PERCENT = 85
 # An estimate this many standard deviations below the wanted similarity rules a pair out.
@@ -48,39 +49,48 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.where(full, code, 0).astype(np.uint16)
 
 
-def band_keys(sketches: np.ndarray) -> np.ndarray:
+def band_rows(min_percent: int) -> int:
+    """The most registers a band can have without missing documents of the wanted similarity."""
+    return max(rows for rows in range(1, BANDED + 1) if BANDED % rows == 0 and (
+        rows == 1 or (1 - (min_percent / 100) ** rows) ** (BANDED // rows) <= MAX_MISSED))
+
+
+def band_keys(sketches: np.ndarray, rows: int) -> np.ndarray:
     """A 64-bit key for each band of each sketch; an empty bucket borrows from the next full one."""
-    n = len(sketches)
+    n, bands = len(sketches), BANDED // rows
     twice = np.concatenate([sketches, sketches], axis=1)
     place = np.where(twice > 0, np.arange(2 * REGISTERS), 2 * REGISTERS)
     following = np.minimum.accumulate(place[:, ::-1], axis=1)[:, ::-1][:, :REGISTERS:2]
     filled = np.take_along_axis(twice, np.minimum(following, 2 * REGISTERS - 1), axis=1).astype(np.uint64)
-    filled = filled.reshape(n, BANDS, BAND_ROWS)
-    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (n, BANDS))
-    for row in range(BAND_ROWS):
+    filled = filled.reshape(n, bands, rows)
+    keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (n, bands))
+    for row in range(rows):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + filled[:, :, row])
     return keys
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, 1):
-        ids, texts = batch.columns
-        sets = shingle_sets(texts)
-        full = np.array([len(s) > 0 for s in sets], bool)
-        sketches = np.zeros((len(sets), REGISTERS), np.uint16)
-        for i in np.flatnonzero(full):
-            sketches[i] = registers(sets[i])
-        bands = pa.array(band_keys(sketches).view(np.int64).ravel()) if len(sets) else pa.array([], pa.int64())
-        # Four bits of each register, sixteen to an integer; 0 still marks an empty bucket.
-        short = np.where(sketches > 0, sketches % 15 + 1, 0).astype(np.uint8)
-        short = (short[:, ::2] | short[:, 1::2] << 4).view(np.int64).ravel()
-        yield pa.RecordBatch.from_arrays([
-            ids.cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-            pa.array([s.tobytes() for s in sketches], pa.binary()),
-            pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BANDS, pa.int32()), bands),
-            pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * (REGISTERS // 16), pa.int32()), pa.array(short)),
-        ], ["id", "n_shingles", "content", "registers", "bands", "short"])
+def _sketch(rows: int):
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, 1):
+            ids, texts = batch.columns
+            sets = shingle_sets(texts)
+            full = np.array([len(s) > 0 for s in sets], bool)
+            sketches = np.zeros((len(sets), REGISTERS), np.uint16)
+            for i in np.flatnonzero(full):
+                sketches[i] = registers(sets[i])
+            bands = pa.array(band_keys(sketches, rows).view(np.int64).ravel()) if len(sets) else pa.array([], pa.int64())
+            # Four bits of each register, sixteen to an integer; 0 still marks an empty bucket.
+            short = np.where(sketches > 0, sketches % 15 + 1, 0).astype(np.uint8)
+            short = (short[:, ::2] | short[:, 1::2] << 4).view(np.int64).ravel()
+            yield pa.RecordBatch.from_arrays([
+                ids.cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                pa.array([s.tobytes() for s in sketches], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * (BANDED // rows), pa.int32()), bands),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * (REGISTERS // 16), pa.int32()), pa.array(short)),
+            ], ["id", "n_shingles", "content", "registers", "bands", "short"])
+
+    return sketch
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +169,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sketches = materialize(texts.mapInArrow(_sketch, SKETCH_SCHEMA), "sketches")
+    sketches = materialize(texts.mapInArrow(_sketch(band_rows(min_percent)), SKETCH_SCHEMA), "sketches")
     classes = sketches.filter("content is not null").groupBy("content").agg(F.min("id").alias("first"))
     firsts = sketches.join(classes.select(F.col("first").alias("id")), "id")
     buckets = materialize(shared_buckets(firsts.select(F.explode("bands").alias("key"), "id")), "buckets")

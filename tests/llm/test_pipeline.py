@@ -7,6 +7,13 @@ import random
 import corpus_pipeline
 
 
+def test_near_duplicates_go_from_80_percent_on(spark):
+    text = [f"w{i}" for i in range(204)]
+    edited = [f"x{i}" if i in (40, 80, 120, 160) else w for i, w in enumerate(text)]  # 180 of 220 shingles agree
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_pipeline_drops_what_it_should_and_keeps_the_rest(spark, tmp_path):
     rng = random.Random(6)
 
