@@ -2,7 +2,7 @@
 
 Texts become TF-IDF vectors of hashed character n-grams. The document frequencies come from all
 training texts; the classifier is fitted by follow-the-regularised-leader with elastic-net
-penalties on a bounded sample, and a temperature makes its probabilities honest.
+penalties on a bounded sample of every language, and a temperature makes its probabilities honest.
 """
 
 from __future__ import annotations
@@ -13,16 +13,19 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 FEATURES = 1 << 15
 GRAM_LENGTHS = (1, 2, 3)
 PIECE_CHARS = 1 << 20
-# At most so many labelled documents fit the classifier; those with the lowest hash of their id.
+# So many labelled documents, shared equally among the languages, fit the classifier. With very many
+# languages the sample grows instead: each gives at least MIN_PER_LANGUAGE documents, or all it has.
 MAX_SAMPLE = 4000
-CALIBRATION_SHARE = 0.2
+MIN_PER_LANGUAGE = 100
+# One in so many sampled documents of each language is held back to set the temperature.
+CALIBRATION = 5
 EPOCHS = 3
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.05, 0.1
 
@@ -112,13 +115,13 @@ def fit_temperature(scores: np.ndarray, classes: np.ndarray) -> float:
 
 def _fit(idf: np.ndarray, languages: list[str]):
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sample = pd.concat([pd.DataFrame({"text": [], "lang": []}), *batches])
+        sample = pd.concat([pd.DataFrame({"text": [], "lang": []}), *batches], ignore_index=True)
         rows = [_vector(t, idf) for t in sample["text"]]
         classes = np.array([languages.index(x) for x in sample["lang"]], int)
-        held = int(len(rows) * CALIBRATION_SHARE)
-        weights = fit_weights(rows[held:], classes[held:], len(languages))
-        scores = np.array([values @ weights[used] for used, values in rows[:held]]).reshape(held, len(languages))
-        temperature = fit_temperature(scores, classes[:held]) if held else 1.0
+        held = (sample.groupby("lang").cumcount() % CALIBRATION == CALIBRATION - 1).to_numpy()
+        weights = fit_weights([rows[i] for i in np.flatnonzero(~held)], classes[~held], len(languages))
+        scores = np.array([rows[i][1] @ weights[rows[i][0]] for i in np.flatnonzero(held)])
+        temperature = fit_temperature(scores, classes[held]) if held.any() else 1.0
         yield pd.DataFrame({"weights": [weights.tobytes()], "temperature": [temperature]})
 
     return fit
@@ -128,15 +131,23 @@ def fit_language_model(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
                        max_sample: int = MAX_SAMPLE) -> LanguageModel:
     """Learn from the documents that have a text with a letter's worth of content and a language.
 
-    Document frequencies cover all of them, the classifier at most ``max_sample``. Without any, the
-    model knows no language.
+    Document frequencies cover all of them. The classifier learns every language, each from an equal
+    part of ``max_sample`` documents, or ``MIN_PER_LANGUAGE`` if that is more. Without any, the model
+    knows no language.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(
         "lang is not null and length(text) > 0")
-    chosen = known.select("id", "lang").orderBy(F.xxhash64("id"), "id").limit(max_sample).collect()
-    languages = sorted({r["lang"] for r in chosen})
+    sizes = known.groupBy("lang").agg(F.count("*").alias("docs")).collect()
+    languages = sorted(r["lang"] for r in sizes)
     if not languages:
         return LanguageModel([], np.zeros(FEATURES), np.zeros((FEATURES, 0), np.float32), 1.0)
+    each = max(MIN_PER_LANGUAGE, max_sample // len(languages))
+    # A draw of about four times as many comes first, so that no task ranks a whole language.
+    sizes = docs.sparkSession.createDataFrame(sizes, "lang string, docs long")
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
+    drawn = known.select("id", "lang").join(F.broadcast(sizes), "lang").filter(draw / (1 << 30) * F.col("docs") <= 4 * each)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "id"))
+    chosen = drawn.withColumn("place", place).filter(F.col("place") <= each).select("id").collect()
     frequency = known.select("text").mapInArrow(_document_frequency, "feature int, texts long").groupBy("feature").agg(
         F.sum("texts")).toPandas().to_numpy()
     texts = np.zeros(FEATURES)
