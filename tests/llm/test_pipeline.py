@@ -23,7 +23,7 @@ def test_pipeline_drops_what_it_should_and_keeps_the_rest(spark, tmp_path):
     clean = [(i, text(), "xx", f"s{i % 2}", 0) for i in range(60)]
     item, footer = text(20), "all rights reserved by the invented press"
     edited = clean[1][1].split()
-    edited[40] = "changed"
+    edited[40:42] = ["changed", "words"]
     rows = clean + [(100, clean[0][1], "xx", "s0", 0), (101, " ".join(edited), "xx", "s1", 0), (102, "12 34 !?", "xx", "s0", 0),
                     (103, None, None, None, None), (104, f"{text()} {item} {text()}", "xx", "s1", 0),
                     (105, f"{text()}\n{footer}", "xx", "s0", 0), (106, f"{text()}\n{footer}", "xx", "s1", 0)]
