@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.llm import (benchmark_leaks, embeddings, language, language_model, lines, mixing, near_duplicates,
-                          personal_data, quality, warc)
+                          personal_data, quality, sharding, token_alignment, warc)
+from playlens.session import work_path
 
+SHARDS = 24
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -92,3 +96,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether its language's limit keeps it."""
     trusted = _table(spark, data_dir, "labels").filter("quality = 1 and toxic = 0")
     return quality.judge_quality(_table(spark, data_dir, "documents"), trusted)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in every document, and how usual the matches are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(_table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json",
+                                        f"{folder}/piece_bpe_32k.model")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str, slot_map: str | None = None) -> DataFrame:
+    """The shard of every document and its place there; the shards have nearly equal sizes in bytes."""
+    placed = sharding.shard_documents(_table(spark, data_dir, "documents"), SHARDS,
+                                      slot_map or work_path(spark, "slot-map"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
