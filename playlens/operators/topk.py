@@ -1,26 +1,33 @@
 """Top-k lists: popularity, exact dot-product search over factor tables, flattening.
 
-Exact top-k by dot product has to score every (user, item) pair, but the pairs are never rows.
-Users and items are cut into blocks; each (user block, item block) group is scored as one
-matrix product inside a pandas task, which keeps only its best k per user; a per-user merge of
-those candidates (at most k per item block) gives the exact answer. A user block meets every
-item block once, so the shuffled volume is users x item_blocks + items x user_blocks rows.
+Exact top-k by dot product is a search over every (user, item) pair, but the pairs are never rows, and
+most are never scored. Users are cut into blocks. Each block meets all items once, the longest
+vectors first, and keeps the best k per user. A user's k-th best score is a bound: items too short to
+reach it are skipped for that user. The shuffled volume is users + items x user_blocks rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlens.functions.vectors import norm, to_double_array
+from playlens.session import default_parallelism
+
 USERS_PER_BLOCK = 4096
-ITEMS_PER_BLOCK = 16384
-# Rows of a block's score matrix computed at once (bounds task memory to chunk x items doubles).
+# Blocks are made smaller than that, down to this number of users, to keep all task slots busy.
+LEAST_USERS_PER_BLOCK = 256
+# Items compared at once; the bound is tightened after each step.
+ITEMS_PER_STEP = 2048
+# Users of a block whose scores are computed at once (bounds task memory to chunk x items doubles).
 _SCORE_CHUNK = 512
 
 POPULARITY_TOP_K_SQL = """
@@ -108,9 +115,87 @@ def _block_scorer(k: int, exclude_self: bool):
     return score
 
 
+class RunningTopK:
+    """The best ``k`` items of some users, by score descending and id ascending, among all items added so far.
+
+    ``scored`` counts the dot products computed. Items may come in any order; fewest are computed if the
+    longest vectors come first.
+    """
+
+    def __init__(self, user_ids: np.ndarray, vectors: np.ndarray, k: int, exclude_self: bool = False):
+        self.user_ids, self.vectors, self.k, self.exclude_self = user_ids, vectors, k, exclude_self
+        self.lengths = np.linalg.norm(vectors, axis=1)
+        self.items = np.full((len(user_ids), k), -1, np.int64)
+        self.scores = np.full((len(user_ids), k), -np.inf)
+        self.scored = 0
+
+    def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        by_id = np.argsort(ids, kind="stable")
+        ids, vectors = ids[by_id], vectors[by_id]
+        # No score exceeds the product of both lengths; the margin covers rounding.
+        limit = self.lengths * np.linalg.norm(vectors, axis=1).max() * (1 + 1e-9)
+        open_ = np.flatnonzero(limit >= self.scores[:, -1])
+        for start in range(0, len(open_), _SCORE_CHUNK):
+            users = open_[start:start + _SCORE_CHUNK]
+            scores = self.vectors[users] @ vectors.T
+            self.scored += scores.size
+            if self.exclude_self:
+                scores[self.user_ids[users, None] == ids] = -np.inf
+            better = np.isfinite(scores) & (scores >= self.scores[users, -1:])
+            found = better.sum(axis=1)
+            users, scores = users[found > 0], scores[found > 0]
+            if len(users):
+                best = _top_columns(scores, min(self.k, int(found.max())))
+                scores = np.concatenate([self.scores[users], np.take_along_axis(scores, best, axis=1)], axis=1)
+                items = np.concatenate([self.items[users], ids[best]], axis=1)
+                order = np.lexsort((items, -scores), axis=1)[:, :self.k]
+                self.scores[users] = np.take_along_axis(scores, order, axis=1)
+                self.items[users] = np.take_along_axis(items, order, axis=1)
+
+    def rows(self) -> pa.RecordBatch:
+        """(query, rank, cand, score) of all lists."""
+        user, rank = np.nonzero(np.isfinite(self.scores))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(self.user_ids[user], pa.int32()), pa.array(rank + 1, pa.int32()),
+             pa.array(self.items[user, rank], pa.int32()), pa.array(self.scores[user, rank])],
+            ["query", "rank", "cand", "score"])
+
+
+def _vectors(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("features").flatten().to_numpy().reshape(len(batch), -1)
+
+
+def _block_search(k: int, exclude_self: bool, step: int):
+    """Search sorted rows: each block's queries, then all candidates from the longest vector to the shortest."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, waiting, best = None, [], None
+        for batch in filter(len, batches):
+            blocks, queries = batch.column("_qb").to_numpy(), batch.column("_query").to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((np.diff(blocks) != 0) | (np.diff(queries.astype(np.int8)) != 0)) + 1
+            for low, high in zip([0, *cuts], [*cuts, len(batch)]):
+                part = batch.slice(low, high - low)
+                if blocks[low] != block:
+                    if best is not None:
+                        yield best.rows()
+                    block, waiting, best = blocks[low], [], None
+                if queries[low]:
+                    waiting.append(part)
+                    continue
+                if best is None:
+                    if not waiting:
+                        continue
+                    best = RunningTopK(np.concatenate([b.column("id").to_numpy() for b in waiting]),
+                                       np.concatenate([_vectors(b) for b in waiting]), k, exclude_self)
+                ids, vectors = part.column("id").to_numpy(), _vectors(part)
+                for at in range(0, len(ids), step):
+                    best.add(ids[at:at + step], vectors[at:at + step])
+        if best is not None:
+            yield best.rows()
+    return search
+
+
 def block_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, exclude_self: bool = False,
-                queries_per_block: int = USERS_PER_BLOCK,
-                candidates_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
+                queries_per_block: int = USERS_PER_BLOCK, candidates_per_step: int = ITEMS_PER_STEP) -> DataFrame:
     """Exact top-k candidates per query by dot product: flat (query, rank, cand, score).
 
     Both inputs are (id int, features array<float|double>) tables; rows with null features
@@ -119,32 +204,18 @@ def block_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, exclude_se
     """
     if k <= 0:
         raise ValueError("k must be positive")
-    q = queries.filter(F.col("features").isNotNull()).select(
-        F.col("id").cast("int").alias("id"), F.transform("features", lambda x: x.cast("double")).alias("features"))
-    c = candidates.filter(F.col("features").isNotNull()).select(
-        F.col("id").cast("int").alias("id"), F.transform("features", lambda x: x.cast("double")).alias("features"))
-    n_q, n_c = q.count(), c.count()
-    if n_q == 0 or n_c == 0:
-        spark = queries.sparkSession
-        return spark.createDataFrame([], "query int, rank int, cand int, score double")
-    qb = max(1, math.ceil(n_q / queries_per_block))
-    cb = max(1, math.ceil(n_c / candidates_per_block))
-    q_rows = q.select(F.lit("q").alias("side"), "id", "features",
-                      F.pmod(F.xxhash64("id"), F.lit(qb)).cast("int").alias("_qb"),
-                      F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("_cb"))
-    c_rows = c.select(F.lit("c").alias("side"), "id", "features",
-                      F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"),
-                      F.pmod(F.xxhash64("id"), F.lit(cb)).cast("int").alias("_cb"))
-    scored = (q_rows.unionByName(c_rows)
-              .groupBy("_qb", "_cb")
-              .applyInPandas(_block_scorer(k, exclude_self),
-                             "query int, cand int, score double, brank int"))
-    if cb == 1:
-        # one candidate block: the block's own ranking is final
-        return scored.select("query", F.col("brank").alias("rank"), "cand", "score")
-    best = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("cand").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(best).cast("int"))
-    return ranked.filter(F.col("rank") <= F.lit(k)).select("query", "rank", "cand", "score")
+    q, c = (rows.filter(F.col("features").isNotNull()).select(
+        F.col("id").cast("int").alias("id"), to_double_array("features").alias("features"))
+        for rows in (queries, candidates))
+    n_q = q.count()
+    blocks = max(1, math.ceil(n_q / queries_per_block),
+                 min(default_parallelism(queries.sparkSession), n_q // LEAST_USERS_PER_BLOCK))
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    rows = q.select(block.alias("_qb"), F.lit(True).alias("_query"), "id", "features", F.lit(0.0).alias("_length")).union(
+        c.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), F.lit(False), "id", "features", norm("features")))
+    return (rows.repartition(blocks, "_qb")
+            .sortWithinPartitions("_qb", F.col("_query").desc(), F.col("_length").desc(), "id")
+            .mapInArrow(_block_search(k, exclude_self, candidates_per_step), "query int, rank int, cand int, score double"))
 
 
 def lists_from_flat(flat: DataFrame, user_col: str = "user", item_col: str = "item",

@@ -107,7 +107,7 @@ def test_dot_top_k_equals_brute_force(spark, fitted, per_block):
     users = {r["id"]: r["features"] for r in model.userFactors.collect()}
     items = {r["id"]: r["features"] for r in model.itemFactors.collect()}
     got = topk.dot_top_k(model.userFactors, model.itemFactors, 5, queries_per_block=per_block[0],
-                         candidates_per_block=per_block[1]).collect()
+                         candidates_per_step=per_block[1]).collect()
     expected = _brute_force(users, items, 5)
     assert len(got) == len(users)
     for row in got:
@@ -115,6 +115,21 @@ def test_dot_top_k_equals_brute_force(spark, fitted, per_block):
             [(i, pytest.approx(s, rel=1e-9)) for i, s in expected[row["user"]]]
 
 
+def test_running_top_k_skips_items_too_short_to_matter():
+    rng = np.random.default_rng(7)
+    items = rng.normal(size=(5000, 8)) * rng.pareto(1.5, 5000)[:, None]
+    items[100:140] = items[:40]
+    users = rng.normal(size=(60, 8))
+    order = np.argsort(-np.linalg.norm(items, axis=1))
+    best = topk.RunningTopK(np.arange(60), users, 10)
+    for at in range(0, 5000, 500):
+        best.add(order[at:at + 500], items[order[at:at + 500]])
+    scores = users @ items.T
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :10]
+    assert (best.items == expected).all()
+    assert best.scored < 0.5 * scores.size
+
+
 def test_dot_top_k_ties_go_to_lower_item_id(spark):
     users = spark.createDataFrame([(1, [1.0, 0.0])], "id int, features array<float>")
     items = spark.createDataFrame([(9, [2.0, 0.0]), (4, [2.0, 5.0]), (6, [2.0, 1.0]), (2, [1.0, 0.0])],
