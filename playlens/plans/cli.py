@@ -50,6 +50,7 @@ JOBS = {
     "evaluate_saved_model": tuning.evaluate_saved_model,
     "evaluate_test_top500": tuning.evaluate_test_top500,
     "deliver_recommendations": modeling.deliver_recommendations,
+    "recommend_new_listeners": modeling.recommend_new_listeners,
     "recommend_all_users": modeling.recommend_all_users,
     "similar_tracks": modeling.similar_tracks,
     "export_item_factors": modeling.export_item_factors,

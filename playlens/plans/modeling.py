@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import factors, regression, topk
-from playlens.operators.indexing import label_to_id
-from playlens.operators.joins import lookup_join
+from playlens.operators.fold_in import fold_in
+from playlens.operators.indexing import apply_labels, frequency_labels, label_to_id
+from playlens.operators.joins import key_filter, lookup_join
 from playlens.plans.data import PlayData
 from playlens.session import work_path
 from playlens.sources import read_table, write_table
@@ -27,6 +28,7 @@ DEFAULT_POINT = {"rank": 10, "max_iter": 5, "reg_param": 0.1, "alpha": 1.0, "see
 class FittedModel:
     data: PlayData
     model: ALSModel
+    settings: dict
 
     @property
     def user_factors(self) -> DataFrame:
@@ -41,7 +43,8 @@ def fit_default(spark: SparkSession, data_dir: str, **overrides) -> FittedModel:
     """Fit ALS on the labeled train rows of a data folder."""
     data = PlayData(spark, data_dir)
     triples = factors.als_input(data.labeled_split("train"))
-    return FittedModel(data, factors.fit_als(triples, **{**DEFAULT_POINT, **overrides}))
+    settings = {**DEFAULT_POINT, **overrides}
+    return FittedModel(data, factors.fit_als(triples, **settings), settings)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,10 +56,25 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def save_with_labels(fitted: FittedModel, path: str) -> None:
-    """Save a model together with the label tables that its factors are keyed by."""
+    """Save a model together with its settings and the label tables that its factors are keyed by."""
     factors.save_model(fitted.model, f"{path}/model")
     write_table(fitted.data.user_labels.select("user_id", "user_label"), f"{path}/user_labels")
     write_table(fitted.data.track_labels.select("track_id", "track_label"), f"{path}/track_labels")
+    write_table(fitted.data.spark.createDataFrame([fitted.settings]).coalesce(1), f"{path}/settings")
+
+
+def _with_original_ids(flat: DataFrame, users: DataFrame, tracks: DataFrame) -> DataFrame:
+    """(user_id, position, track_id, rating) from ranked rows (query, rank, cand, score), which are written first."""
+    spark = flat.sparkSession
+    ranked = work_path(spark, "ranked_tracks")
+    write_table(flat.select(F.col("query").alias("user_label"), F.col("rank").alias("position"),
+                            F.col("cand").alias("track_label"), F.col("score").alias("rating")), ranked)
+    lists = read_table(spark, ranked)
+    # A few popular tracks stand in most lists, so the join has to know how often each one does.
+    times = lists.groupBy("track_label").agg(F.count("*").alias("rows"))
+    named = lookup_join(lists, tracks.select("track_id", "track_label"), "track_label", key_rows=times)
+    return lookup_join(named, users.select("user_id", "user_label"), "user_label").select(
+        "user_id", "position", "track_id", "rating")
 
 
 def deliver_recommendations(spark: SparkSession, data_dir: str, k: int = 500, saved: str | None = None,
@@ -70,20 +88,42 @@ def deliver_recommendations(spark: SparkSession, data_dir: str, k: int = 500, sa
         saved = work_path(spark, "saved_model")
         save_with_labels(fit_default(spark, data_dir), saved)
     model = factors.load_model(f"{saved}/model")
-    ranked = work_path(spark, "ranked_tracks")
-    write_table(topk.block_top_k(model.userFactors, model.itemFactors, k).select(
-        F.col("query").alias("user_label"), F.col("rank").alias("position"), F.col("cand").alias("track_label"),
-        F.col("score").cast("float").alias("rating")), ranked)
-    lists = read_table(spark, ranked)
-    # A few popular tracks stand in most lists, so the join has to know how often each one does.
-    times = lists.groupBy("track_label").agg(F.count("*").alias("rows"))
-    named = lookup_join(lists, read_table(spark, f"{saved}/track_labels"), "track_label", key_rows=times)
-    named = lookup_join(named, read_table(spark, f"{saved}/user_labels"), "user_label")
+    lists = _with_original_ids(topk.block_top_k(model.userFactors, model.itemFactors, k),
+                               read_table(spark, f"{saved}/user_labels"), read_table(spark, f"{saved}/track_labels"))
     path = output or work_path(spark, "recommendations")
-    write_table(named.select("user_id", "position", "track_id", "rating"), path)
+    write_table(lists.withColumn("rating", F.col("rating").cast("float")), path)
     return read_table(spark, path)
 
 
+def recommend_new_listeners(spark: SparkSession, data_dir: str, k: int = 500, saved: str | None = None,
+                            output: str | None = None) -> DataFrame:
+    """Top ``k`` tracks for listeners who joined after the fit: (user_id, position, track_id, rating).
+
+    New are the listeners of the validation and test plays whom the model doesn't know. Their vectors come from
+    their own plays there, with the model's item factors and settings; the model stays as it is. Listeners
+    without a count above 0 on a known track are left out. ``saved`` is a folder written by
+    :func:`save_with_labels`; without it a model is fitted and saved first. Below ``output``, ``vectors``
+    receives the new listeners' vectors and ``lists`` the result.
+    """
+    if saved is None:
+        saved = work_path(spark, "saved_model")
+        save_with_labels(fit_default(spark, data_dir), saved)
+    model, settings = factors.load_model(f"{saved}/model"), read_table(spark, f"{saved}/settings").first()
+    tracks = read_table(spark, f"{saved}/track_labels")
+    known = read_table(spark, f"{saved}/user_labels").withColumnRenamed("user_label", "id").join(
+        model.userFactors.select("id"), "id", "left_semi")
+    data = PlayData(spark, data_dir)
+    plays = key_filter(data.validation.union(data.test).filter("user_id is not null"), known, "user_id", how="left_anti")
+    users = frequency_labels(plays, "user_id", "user_label")
+    triples = factors.als_input(apply_labels(plays, users, tracks))
+    vectors = fold_in(triples, model.itemFactors, alpha=settings["alpha"], reg_param=settings["reg_param"])
+    path = output or work_path(spark, "new_listeners")
+    write_table(lookup_join(vectors.withColumnRenamed("id", "user_label"), users.drop("rows"), "user_label"), f"{path}/vectors")
+    vectors = read_table(spark, f"{path}/vectors").select(F.col("user_label").alias("id"), "features")
+    write_table(_with_original_ids(topk.block_top_k(vectors, model.itemFactors, k), users, tracks), f"{path}/lists")
+    return read_table(spark, f"{path}/lists")
+
+
 def recommend_for_eval_users(spark: SparkSession, data_dir: str, k: int = 100,
                              split: str = "validation") -> DataFrame:
     """Top-k (track_label, rating) lists from the model for the listeners of an evaluation split."""
