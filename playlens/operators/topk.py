@@ -25,7 +25,7 @@ from playlens.session import default_parallelism
 USERS_PER_BLOCK = 4096
 # Blocks are made smaller than that, down to this number of users, to keep all task slots busy.
 LEAST_USERS_PER_BLOCK = 256
-# Items compared at once; the bound is tightened after each step.
+# Items compared first; then the bound is known, and each step takes twice as many.
 ITEMS_PER_STEP = 2048
 # Users of a block whose scores are computed at once (bounds task memory to chunk x items doubles).
 _SCORE_CHUNK = 512
@@ -168,7 +168,7 @@ def _vectors(batch: pa.RecordBatch) -> np.ndarray:
 def _block_search(k: int, exclude_self: bool, step: int):
     """Search sorted rows: each block's queries, then all candidates from the longest vector to the shortest."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, waiting, best = None, [], None
+        block, waiting, best, size = None, [], None, step
         for batch in filter(len, batches):
             blocks, queries = batch.column("_qb").to_numpy(), batch.column("_query").to_numpy(zero_copy_only=False)
             cuts = np.flatnonzero((np.diff(blocks) != 0) | (np.diff(queries.astype(np.int8)) != 0)) + 1
@@ -186,9 +186,12 @@ def _block_search(k: int, exclude_self: bool, step: int):
                         continue
                     best = RunningTopK(np.concatenate([b.column("id").to_numpy() for b in waiting]),
                                        np.concatenate([_vectors(b) for b in waiting]), k, exclude_self)
+                    size = step
                 ids, vectors = part.column("id").to_numpy(), _vectors(part)
-                for at in range(0, len(ids), step):
-                    best.add(ids[at:at + step], vectors[at:at + step])
+                at = 0
+                while at < len(ids):
+                    best.add(ids[at:at + size], vectors[at:at + size])
+                    at, size = at + size, 2 * size
         if best is not None:
             yield best.rows()
     return search
