@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlens.functions.vectors import norm, to_double_array
+from playlens.operators.indexing import frequency_labels
+from playlens.operators.joins import lookup_join
 from playlens.session import default_parallelism
 
 USERS_PER_BLOCK = 4096
@@ -27,6 +29,8 @@ USERS_PER_BLOCK = 4096
 LEAST_USERS_PER_BLOCK = 256
 # Items compared first; then the bound is known, and each step takes twice as many.
 ITEMS_PER_STEP = 2048
+# Vectors that one task receives when items are searched group by group.
+ROWS_PER_PARTITION = 200_000
 # Users of a block whose scores are computed at once (bounds task memory to chunk x items doubles).
 _SCORE_CHUNK = 512
 
@@ -213,12 +217,21 @@ def block_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, exclude_se
     n_q = q.count()
     blocks = max(1, math.ceil(n_q / queries_per_block),
                  min(default_parallelism(queries.sparkSession), n_q // LEAST_USERS_PER_BLOCK))
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    rows = q.select(block.alias("_qb"), F.lit(True).alias("_query"), "id", "features", F.lit(0.0).alias("_length")).union(
-        c.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), F.lit(False), "id", "features", norm("features")))
-    return (rows.repartition(blocks, "_qb")
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    return _search_blocks(q.withColumn("_qb", block), c.withColumn("_qb", every), k, blocks, exclude_self,
+                          candidates_per_step)
+
+
+def _search_blocks(queries: DataFrame, candidates: DataFrame, k: int, partitions: int, exclude_self: bool,
+                   step: int) -> DataFrame:
+    """Top-k candidates per query among those of its block ``_qb``; both sides have (id, features, _qb)."""
+    block = F.col("_qb").cast("long").alias("_qb")
+    rows = queries.select(block, F.lit(True).alias("_query"), "id", "features", F.lit(0.0).alias("_length")).union(
+        candidates.select(block, F.lit(False), "id", "features", norm("features")))
+    return (rows.repartition(partitions, "_qb")
             .sortWithinPartitions("_qb", F.col("_query").desc(), F.col("_length").desc(), "id")
-            .mapInArrow(_block_search(k, exclude_self, candidates_per_step), "query int, rank int, cand int, score double"))
+            .mapInArrow(_block_search(k, exclude_self, step), "query int, rank int, cand int, score double"))
 
 
 def lists_from_flat(flat: DataFrame, user_col: str = "user", item_col: str = "item",
@@ -271,6 +284,38 @@ def similar_items(item_factors: DataFrame, n: int, **block_options) -> DataFrame
                        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "score")).alias("similarity"))
 
 
+def similar_items_sharing(item_factors: DataFrame, groups: DataFrame, n: int, *,
+                          queries_per_block: int = USERS_PER_BLOCK) -> DataFrame:
+    """For each item the n most similar other items among those that share a group with it.
+
+    ``groups`` has rows (id, group), such as the tags of tracks; repeated rows and null groups change nothing. Output:
+    (id, position, neighbour_id, similarity, shared), with the number of shared groups. Every group is searched on its
+    own, a large one in blocks of queries, and an item's best neighbours of all its groups are merged.
+    """
+    unit = normalized(item_factors)
+    member = groups.select(F.col("id").cast("int").alias("id"), "group").filter("group is not null").distinct()
+    member = member.join(unit.select("id"), "id", "left_semi")
+    numbers = frequency_labels(member, "group", "number").filter("rows > 1").withColumn(
+        "blocks", F.ceil(F.col("rows") / queries_per_block))
+    placed = lookup_join(member, numbers, "group", key_rows=numbers.select("group", "rows")).join(unit, "id")
+    first = F.shiftleft(F.col("number").cast("long"), 24)
+    queries = placed.withColumn("_qb", first + F.pmod(F.xxhash64("id"), F.col("blocks")))
+    candidates = placed.withColumn("_qb", F.explode(F.sequence(first, first + F.col("blocks") - 1)))
+    work = numbers.agg(F.sum(F.col("rows") * F.col("blocks"))).first()[0] or 0
+    partitions = max(default_parallelism(item_factors.sparkSession), math.ceil(work / ROWS_PER_PARTITION))
+    found = _search_blocks(queries, candidates, n, partitions, True, ITEMS_PER_STEP)
+    best = Window.partitionBy("id").orderBy(F.col("similarity").desc(), F.col("neighbour_id").asc())
+    nearest = (found.groupBy(F.col("query").alias("id"), F.col("cand").alias("neighbour_id"))
+               .agg(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.max("score"))).alias("similarity"))
+               .withColumn("position", F.row_number().over(best).cast("int")).filter(F.col("position") <= n))
+    lists = member.groupBy("id").agg(F.collect_set("group").alias("groups"))
+    popular = nearest.groupBy("neighbour_id").agg(F.count("*").alias("rows"))
+    both = lookup_join(nearest, lists.withColumnsRenamed({"id": "neighbour_id", "groups": "theirs"}), "neighbour_id",
+                       key_rows=popular).join(lists, "id")
+    return both.select("id", "position", "neighbour_id", "similarity",
+                       F.size(F.array_intersect("groups", "theirs")).alias("shared"))
+
+
 # --- approximate search -----------------------------------------------------------------------
 
 APPROX_USERS_PER_GROUP = 4096

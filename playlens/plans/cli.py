@@ -53,6 +53,7 @@ JOBS = {
     "recommend_new_listeners": modeling.recommend_new_listeners,
     "recommend_all_users": modeling.recommend_all_users,
     "similar_tracks": modeling.similar_tracks,
+    "similar_tracks_by_tag": modeling.similar_tracks_by_tag,
     "export_item_factors": modeling.export_item_factors,
     "items_pca_map": exploration.items_pca_map,
     "items_tsne_map": exploration.items_tsne_map,

@@ -174,6 +174,19 @@ def similar_tracks(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     return topk.similar_items(fit_default(spark, data_dir).item_factors, n)
 
 
+def similar_tracks_by_tag(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each item its n nearest other items among those that share a tag with it, exactly as stored:
+    (id, position, neighbour_id, similarity, shared_tags, is_nearest). ``is_nearest`` tells whether the neighbour
+    is also among the n nearest of all items."""
+    fitted = fit_default(spark, data_dir)
+    tags = lookup_join(fitted.data.track_tags.select("track_id", "tag"), fitted.data.track_labels, "track_id")
+    by_tag = topk.similar_items_sharing(fitted.item_factors, tags.select(
+        F.col("track_label").alias("id"), F.col("tag").alias("group")), n)
+    nearest = topk.similar_items(fitted.item_factors, n).select("id", "neighbour_id", F.lit(True).alias("is_nearest"))
+    return by_tag.withColumnRenamed("shared", "shared_tags").join(nearest, ["id", "neighbour_id"], "left").select(
+        "id", "position", "neighbour_id", "similarity", "shared_tags", F.coalesce("is_nearest", F.lit(False)).alias("is_nearest"))
+
+
 def factor_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item factors in long form (id, dim, value), read back from the saved model's files."""
     from playlens.operators.explore import factor_columns as long_form
