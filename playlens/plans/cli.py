@@ -11,7 +11,7 @@ import ast
 
 from pyspark.sql import SparkSession
 
-from playlens.plans import evaluation, exploration, labeling, modeling, profiling, tuning
+from playlens.plans import evaluation, exploration, labeling, modeling, profiling, stored_run, tuning
 
 JOBS = {
     "load_plays": profiling.load_plays,
@@ -47,6 +47,7 @@ JOBS = {
     "tune_als_rmse_grid": tuning.tune_als_rmse_grid,
     "tune_als_log_counts": tuning.tune_als_log_counts,
     "compare_count_transforms": tuning.compare_count_transforms,
+    "train_and_test_run": stored_run.train_and_test_run,
     "evaluate_saved_model": tuning.evaluate_saved_model,
     "evaluate_test_top500": tuning.evaluate_test_top500,
     "deliver_recommendations": modeling.deliver_recommendations,

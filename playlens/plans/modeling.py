@@ -57,10 +57,15 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def save_with_labels(fitted: FittedModel, path: str) -> None:
     """Save a model together with its settings and the label tables that its factors are keyed by."""
-    factors.save_model(fitted.model, f"{path}/model")
-    write_table(fitted.data.user_labels.select("user_id", "user_label"), f"{path}/user_labels")
-    write_table(fitted.data.track_labels.select("track_id", "track_label"), f"{path}/track_labels")
-    write_table(fitted.data.spark.createDataFrame([fitted.settings]).coalesce(1), f"{path}/settings")
+    save_model_folder(fitted.model, fitted.settings, fitted.data.user_labels, fitted.data.track_labels, path)
+
+
+def save_model_folder(model: ALSModel, settings: dict, users: DataFrame, tracks: DataFrame, path: str) -> None:
+    """Write a new folder with a model, its settings and its label tables; the settings come last."""
+    factors.save_model(model, f"{path}/model")
+    write_table(users.select("user_id", "user_label"), f"{path}/user_labels")
+    write_table(tracks.select("track_id", "track_label"), f"{path}/track_labels")
+    write_table(users.sparkSession.createDataFrame([settings]).coalesce(1), f"{path}/settings")
 
 
 def _with_original_ids(flat: DataFrame, users: DataFrame, tracks: DataFrame) -> DataFrame:

@@ -165,6 +165,11 @@ def progress_path(output: str, inputs: TuningInputs, *settings) -> str:
     return f"{output.rstrip('/')}/progress/{hashlib.sha256(key.encode()).hexdigest()[:16]}"
 
 
+def point_path(progress: str, rank: int, alpha: float, reg_param: float) -> str:
+    """Where the result of one grid point is kept; it is finished if the folder has a _SUCCESS file."""
+    return f"{progress}/point={rank}_{alpha}_{reg_param}"
+
+
 def run_grid(
     spark: SparkSession,
     points: Sequence[tuple[int, float, float]],
@@ -189,8 +194,9 @@ def run_grid(
     higher_is_better = metric == "map_value"
     points = [(int(r), float(a), float(g)) for r, a, g in points]
     finished: dict[tuple[int, float, float], float] = {}
-    if path_exists(spark, progress):
-        for row in read_table(spark, progress).collect():
+    stored = [path for p in points if path_exists(spark, f"{(path := point_path(progress, *p))}/_SUCCESS")]
+    if stored:
+        for row in spark.read.parquet(*dict.fromkeys(stored)).collect():
             finished[(int(row["rank"]), float(row["alpha"]), float(row["reg_param"]))] = float(row[metric])
     done: dict[int, float] = {i: finished[p] for i, p in enumerate(points, start=1) if p in finished}
     best: dict[int, ALSModel] = {}  # only the best model so far: Spark stores the factors of each one held
@@ -203,7 +209,7 @@ def run_grid(
         value = model_map(model, inputs, k)[1] if metric == "map_value" else model_rmse(model, inputs)
         row = spark.createDataFrame([(run_no, rank, alpha, reg, value)],
                                     f"run_no int, rank int, alpha double, reg_param double, {metric} double")
-        write_table(row.coalesce(1), f"{progress}/point={rank}_{alpha}_{reg}", mode="overwrite")
+        write_table(row.coalesce(1), point_path(progress, rank, alpha, reg), mode="overwrite")
         with lock:
             done[run_no] = value
             rivals = sorted({run_no, *best})
@@ -449,12 +455,17 @@ def evaluate_test_top500(spark: SparkSession, data_dir: str, ks: Sequence[int] =
 
     map_value is the mean average precision over the full lists, the same in every row.
 
-    ``tuned`` is the output folder of :func:`tune_als_map_grid`; without it the tuning job runs
-    first.
+    ``tuned`` is the output folder of :func:`tune_als_map_grid`, and ``labeled_dir`` the labels that it was
+    tuned on: its factors are keyed by them. Without ``tuned`` the tuning job runs first, on ``labeled_dir`` if given.
     """
+    if tuned is not None and labeled_dir is None:
+        raise ValueError("a tuned model can only be evaluated with the labeled splits it was fitted on")
+    if labeled_dir is None:
+        labeled_dir = work_path(spark, "indexed_splits")
+        prepare_indexed_splits(spark, data_dir, output=labeled_dir)
     if tuned is None:
         tuned = work_path(spark, "als_map_grid")
-        tune_als_map_grid(spark, data_dir, output=tuned)
+        tune_als_map_grid(spark, data_dir, output=tuned, labeled_dir=labeled_dir)
     model = factors.load_model(f"{tuned.rstrip('/')}/best_model")
     inputs = tuning_inputs(indexed_splits(spark, data_dir, labeled_dir), split="test")
     depth = max(ks)

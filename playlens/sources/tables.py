@@ -6,6 +6,7 @@ preprocessing jobs are expected to behave; callers ask for ``overwrite`` explici
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,32 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write ``df`` to a new folder in ``buckets`` parts by the hash of ``key``, each sorted by it.
+
+    Joins and aggregations by ``key`` over :func:`read_bucketed` need no shuffle of this table.
+    """
+    spark, name = df.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    if path_exists(spark, path):
+        raise FileExistsError(path)
+    # Only catalog tables can be bucketed: the entry points at the folder and is removed again.
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    spark.sql(f"DROP TABLE {name}")
+
+
+def read_bucketed(spark: SparkSession, path: str, key: str, buckets: int) -> DataFrame:
+    """Read a table written by :func:`write_bucketed` with the same key and number of buckets."""
+    name = f"bucketed_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) "
+              f"INTO {buckets} BUCKETS LOCATION '{location}'")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system the session writes to."""
     jvm = spark.sparkContext._jvm
