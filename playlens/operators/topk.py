@@ -9,7 +9,7 @@ reach it are skipped for that user. The shuffled volume is users + items x user_
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -169,7 +169,7 @@ def _vectors(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("features").flatten().to_numpy().reshape(len(batch), -1)
 
 
-def _block_search(k: int, exclude_self: bool, step: int):
+def _block_search(k: int, exclude_self: bool, step: int, finish: Callable):
     """Search sorted rows: each block's queries, then all candidates from the longest vector to the shortest."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, waiting, best, size = None, [], None, step
@@ -180,7 +180,7 @@ def _block_search(k: int, exclude_self: bool, step: int):
                 part = batch.slice(low, high - low)
                 if blocks[low] != block:
                     if best is not None:
-                        yield best.rows()
+                        yield finish(best, waiting)
                     block, waiting, best = blocks[low], [], None
                 if queries[low]:
                     waiting.append(part)
@@ -197,10 +197,17 @@ def _block_search(k: int, exclude_self: bool, step: int):
                     best.add(ids[at:at + size], vectors[at:at + size])
                     at, size = at + size, 2 * size
         if best is not None:
-            yield best.rows()
+            yield finish(best, waiting)
     return search
 
 
+def query_blocks(queries: DataFrame, queries_per_block: int = USERS_PER_BLOCK) -> int:
+    """Into how many blocks to cut the queries of a search."""
+    count = queries.count()
+    return max(1, math.ceil(count / queries_per_block),
+               min(default_parallelism(queries.sparkSession), count // LEAST_USERS_PER_BLOCK))
+
+
 def block_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, exclude_self: bool = False,
                 queries_per_block: int = USERS_PER_BLOCK, candidates_per_step: int = ITEMS_PER_STEP) -> DataFrame:
     """Exact top-k candidates per query by dot product: flat (query, rank, cand, score).
@@ -214,24 +221,29 @@ def block_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, exclude_se
     q, c = (rows.filter(F.col("features").isNotNull()).select(
         F.col("id").cast("int").alias("id"), to_double_array("features").alias("features"))
         for rows in (queries, candidates))
-    n_q = q.count()
-    blocks = max(1, math.ceil(n_q / queries_per_block),
-                 min(default_parallelism(queries.sparkSession), n_q // LEAST_USERS_PER_BLOCK))
+    blocks = query_blocks(q, queries_per_block)
     block = F.pmod(F.xxhash64("id"), F.lit(blocks))
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    return _search_blocks(q.withColumn("_qb", block), c.withColumn("_qb", every), k, blocks, exclude_self,
+    return search_blocks(q.withColumn("_qb", block), c.withColumn("_qb", every), k, blocks, exclude_self,
                           candidates_per_step)
 
 
-def _search_blocks(queries: DataFrame, candidates: DataFrame, k: int, partitions: int, exclude_self: bool,
-                   step: int) -> DataFrame:
-    """Top-k candidates per query among those of its block ``_qb``; both sides have (id, features, _qb)."""
-    block = F.col("_qb").cast("long").alias("_qb")
-    rows = queries.select(block, F.lit(True).alias("_query"), "id", "features", F.lit(0.0).alias("_length")).union(
-        candidates.select(block, F.lit(False), "id", "features", norm("features")))
+def search_blocks(queries: DataFrame, candidates: DataFrame, k: int, partitions: int, exclude_self: bool = False,
+                  step: int = ITEMS_PER_STEP, *, finish: Callable = lambda best, queries: best.rows(),
+                  schema: str = "query int, rank int, cand int, score double") -> DataFrame:
+    """Top-k candidates per query among those of its block ``_qb``; both sides have (id, features, _qb).
+
+    ``finish`` turns the lists of a block into rows of ``schema``. It takes the :class:`RunningTopK` and the
+    Arrow batches of the block's queries, which keep an array column ``known`` if the queries have one.
+    """
+    block, item = F.col("_qb").cast("long").alias("_qb"), F.col("id").cast("long").alias("id")
+    nothing = F.lit(None).cast("array<long>").alias("known")
+    known = F.col("known") if "known" in queries.columns else nothing
+    rows = queries.select(block, F.lit(True).alias("_query"), item, "features", F.lit(0.0).alias("_length"), known).union(
+        candidates.select(block, F.lit(False), item, "features", norm("features"), nothing))
     return (rows.repartition(partitions, "_qb")
             .sortWithinPartitions("_qb", F.col("_query").desc(), F.col("_length").desc(), "id")
-            .mapInArrow(_block_search(k, exclude_self, step), "query int, rank int, cand int, score double"))
+            .mapInArrow(_block_search(k, exclude_self, step, finish), schema))
 
 
 def lists_from_flat(flat: DataFrame, user_col: str = "user", item_col: str = "item",
@@ -303,7 +315,7 @@ def similar_items_sharing(item_factors: DataFrame, groups: DataFrame, n: int, *,
     candidates = placed.withColumn("_qb", F.explode(F.sequence(first, first + F.col("blocks") - 1)))
     work = numbers.agg(F.sum(F.col("rows") * F.col("blocks"))).first()[0] or 0
     partitions = max(default_parallelism(item_factors.sparkSession), math.ceil(work / ROWS_PER_PARTITION))
-    found = _search_blocks(queries, candidates, n, partitions, True, ITEMS_PER_STEP)
+    found = search_blocks(queries, candidates, n, partitions, True, ITEMS_PER_STEP)
     best = Window.partitionBy("id").orderBy(F.col("similarity").desc(), F.col("neighbour_id").asc())
     nearest = (found.groupBy(F.col("query").alias("id"), F.col("cand").alias("neighbour_id"))
                .agg(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.max("score"))).alias("similarity"))

@@ -53,6 +53,7 @@ JOBS = {
     "deliver_recommendations": modeling.deliver_recommendations,
     "recommend_new_listeners": modeling.recommend_new_listeners,
     "recommend_all_users": modeling.recommend_all_users,
+    "missed_plays_analysis": modeling.missed_plays_analysis,
     "similar_tracks": modeling.similar_tracks,
     "similar_tracks_by_tag": modeling.similar_tracks_by_tag,
     "export_item_factors": modeling.export_item_factors,

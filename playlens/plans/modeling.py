@@ -13,7 +13,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators import factors, regression, topk
+from playlens.operators import factors, missed, ranking, regression, topk
 from playlens.operators.fold_in import fold_in
 from playlens.operators.indexing import apply_labels, frequency_labels, label_to_id
 from playlens.operators.joins import key_filter, lookup_join
@@ -174,6 +174,16 @@ def rmse_cold_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.rmse_by_cold_strategy(pair_scores_nan(spark, data_dir))
 
 
+def missed_plays_analysis(spark: SparkSession, data_dir: str, k: int = 500) -> DataFrame:
+    """Found and missed test plays of the fitted model's top-k lists, by bands of listener activity and track popularity:
+    (user_band, track_band, truth_pairs, rec_pairs, found_pairs, recall)."""
+    fitted = fit_default(spark, data_dir)
+    train = factors.als_input(fitted.data.labeled_split("train")).select("user", "item").distinct()
+    truth = ranking.truth_pairs(fitted.data.labeled_split("test")).toDF("user", "item")
+    catalog = fitted.data.track_labels.select(F.col("track_label").alias("id"))
+    return missed.missed_plays(fitted.user_factors, fitted.item_factors, train, truth, catalog, k)
+
+
 def similar_tracks(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For each item its n nearest other items by cosine similarity of the factor vectors."""
     return topk.similar_items(fit_default(spark, data_dir).item_factors, n)
