@@ -123,11 +123,13 @@ class RunningTopK:
     """The best ``k`` items of some users, by score descending and id ascending, among all items added so far.
 
     ``scored`` counts the dot products computed. Items may come in any order; fewest are computed if the
-    longest vectors come first.
+    longest vectors come first. Without ``skip`` all are.
     """
 
-    def __init__(self, user_ids: np.ndarray, vectors: np.ndarray, k: int, exclude_self: bool = False):
-        self.user_ids, self.vectors, self.k, self.exclude_self = user_ids, vectors, k, exclude_self
+    def __init__(self, user_ids: np.ndarray, vectors: np.ndarray, k: int, exclude_self: bool = False,
+                 skip: bool = True):
+        self.user_ids, self.vectors, self.k = user_ids, vectors, k
+        self.exclude_self, self.skip = exclude_self, skip
         self.lengths = np.linalg.norm(vectors, axis=1)
         self.items = np.full((len(user_ids), k), -1, np.int64)
         self.scores = np.full((len(user_ids), k), -np.inf)
@@ -138,7 +140,7 @@ class RunningTopK:
         ids, vectors = ids[by_id], vectors[by_id]
         # No score exceeds the product of both lengths; the margin covers rounding.
         limit = self.lengths * np.linalg.norm(vectors, axis=1).max() * (1 + 1e-9)
-        open_ = np.flatnonzero(limit >= self.scores[:, -1])
+        open_ = np.flatnonzero((limit >= self.scores[:, -1]) | (not self.skip))
         for start in range(0, len(open_), _SCORE_CHUNK):
             users = open_[start:start + _SCORE_CHUNK]
             scores = self.vectors[users] @ vectors.T
@@ -169,7 +171,7 @@ def _vectors(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("features").flatten().to_numpy().reshape(len(batch), -1)
 
 
-def _block_search(k: int, exclude_self: bool, step: int, finish: Callable):
+def _block_search(k: int, exclude_self: bool, step: int, finish: Callable, skip: bool):
     """Search sorted rows: each block's queries, then all candidates from the longest vector to the shortest."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, waiting, best, size = None, [], None, step
@@ -189,7 +191,7 @@ def _block_search(k: int, exclude_self: bool, step: int, finish: Callable):
                     if not waiting:
                         continue
                     best = RunningTopK(np.concatenate([b.column("id").to_numpy() for b in waiting]),
-                                       np.concatenate([_vectors(b) for b in waiting]), k, exclude_self)
+                                       np.concatenate([_vectors(b) for b in waiting]), k, exclude_self, skip)
                     size = step
                 ids, vectors = part.column("id").to_numpy(), _vectors(part)
                 at = 0
@@ -229,12 +231,13 @@ def block_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, exclude_se
 
 
 def search_blocks(queries: DataFrame, candidates: DataFrame, k: int, partitions: int, exclude_self: bool = False,
-                  step: int = ITEMS_PER_STEP, *, finish: Callable = lambda best, queries: best.rows(),
+                  step: int = ITEMS_PER_STEP, *, skip: bool = True, finish: Callable = lambda best, queries: best.rows(),
                   schema: str = "query int, rank int, cand int, score double") -> DataFrame:
     """Top-k candidates per query among those of its block ``_qb``; both sides have (id, features, _qb).
 
     ``finish`` turns the lists of a block into rows of ``schema``. It takes the :class:`RunningTopK` and the
     Arrow batches of the block's queries, which keep an array column ``known`` if the queries have one.
+    Without ``skip`` every pair of a block is scored.
     """
     block, item = F.col("_qb").cast("long").alias("_qb"), F.col("id").cast("long").alias("id")
     nothing = F.lit(None).cast("array<long>").alias("known")
@@ -243,7 +246,7 @@ def search_blocks(queries: DataFrame, candidates: DataFrame, k: int, partitions:
         candidates.select(block, F.lit(False), item, "features", norm("features"), nothing))
     return (rows.repartition(partitions, "_qb")
             .sortWithinPartitions("_qb", F.col("_query").desc(), F.col("_length").desc(), "id")
-            .mapInArrow(_block_search(k, exclude_self, step, finish), schema))
+            .mapInArrow(_block_search(k, exclude_self, step, finish, skip), schema))
 
 
 def lists_from_flat(flat: DataFrame, user_col: str = "user", item_col: str = "item",

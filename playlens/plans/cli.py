@@ -54,6 +54,7 @@ JOBS = {
     "recommend_new_listeners": modeling.recommend_new_listeners,
     "recommend_all_users": modeling.recommend_all_users,
     "missed_plays_analysis": modeling.missed_plays_analysis,
+    "fast_search_evaluation": modeling.fast_search_evaluation,
     "similar_tracks": modeling.similar_tracks,
     "similar_tracks_by_tag": modeling.similar_tracks_by_tag,
     "export_item_factors": modeling.export_item_factors,

@@ -7,6 +7,8 @@ default point (rank 10, 5 iterations, reg_param 0.1, alpha 1.0, seed 1) unless t
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALSModel
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import factors, missed, ranking, regression, topk
+from playlens.operators.fast_search import build_search_index, recall_of, search_index
 from playlens.operators.fold_in import fold_in
 from playlens.operators.indexing import apply_labels, frequency_labels, label_to_id
 from playlens.operators.joins import key_filter, lookup_join
@@ -228,6 +231,37 @@ def export_item_factors(spark: SparkSession, data_dir: str, output: str | None =
     return read_table(spark, path)
 
 
+def fast_search_evaluation(spark: SparkSession, data_dir: str, k: int = 500, shares: Sequence[float] = (0.05, 0.1, 0.2, 0.4, 1.0),
+                           output: str | None = None) -> DataFrame:
+    """What a search in the stored index finds and saves against exact search, for the test listeners.
+
+    One row per setting, a share of the index in ascending order: (setting, k, users, tracks, recall, scored_share, search_seconds,
+    exact_seconds). Below ``output``, ``index`` keeps the index and ``lists-...`` the lists of each setting.
+    """
+    fitted = fit_default(spark, data_dir)
+    path = output or work_path(spark, "fast_search")
+    build_search_index(fitted.item_factors, f"{path}/index")
+    tested = fitted.data.labeled_split("test").select(F.col("user_label").alias("id")).distinct()
+    write_table(fitted.user_factors.join(tested, "id", "left_semi"), f"{path}/users")
+    users = read_table(spark, f"{path}/users")
+
+    def timed(name: str, share: float, skip: bool) -> tuple[DataFrame, float]:
+        start = time.perf_counter()
+        write_table(search_index(spark, f"{path}/index", users, k, share, skip=skip), f"{path}/lists-{name}")
+        return read_table(spark, f"{path}/lists-{name}"), time.perf_counter() - start
+
+    # The first search also starts workers and compiles code, so it isn't timed.
+    search_index(spark, f"{path}/index", users, k, min(shares)).write.format("noop").mode("overwrite").save()
+    exact, exact_seconds = timed("exact", 1.0, False)
+    n_users, tracks, rows = users.count(), read_table(spark, f"{path}/index").count(), []
+    for setting, share in enumerate(sorted(shares), 1):
+        lists, seconds = timed(str(setting), share, True)
+        scored = lists.agg(F.sum("scored")).first()[0] or 0
+        rows.append((setting, k, n_users, tracks, recall_of(lists, exact), scored / max(1, n_users * tracks), seconds, exact_seconds))
+    return spark.createDataFrame(rows, "setting int, k int, users long, tracks long, recall double, scored_share double, "
+                                       "search_seconds double, exact_seconds double")
+
+
 def approx_top_k(spark: SparkSession, data_dir: str, k: int = 10, recall_target: float = 0.9) -> DataFrame:
     """Approximate top-k items for the validation listeners by probing k-means item clusters,
     with recall and time measured against exact search (printed)."""
