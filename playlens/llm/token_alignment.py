@@ -2,20 +2,18 @@
 
 One tokenizer works on bytes (a ``tokenizers`` file with byte-level pieces), the other on pieces with
 byte fallback (a ``sentencepiece`` model). Both start a new token at a space behind a visible
-character, so a text falls into words that are encoded once and remembered. The spans that the libraries
-report cut a plain word; where characters of several bytes are split between tokens, or tokens
-stand for single bytes, the decoded bytes of the tokens give the exact cuts.
+character. So texts fall into words, and each distinct word of a batch is encoded once, many words at
+a time. The spans that the libraries report cut plain text; where characters of several bytes are
+split between tokens, or tokens stand for single bytes, the decoded bytes of the tokens give the exact cuts.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +24,8 @@ from playlens.llm.tables import materialize
 from playlens.llm.words import bounded
 from playlens.operators.joins import lookup_join
 
-REMEMBERED_WORDS = 300_000
-LONGEST_REMEMBERED = 64
+# Words encoded in one call.
+WORDS_PER_CALL = 1000
 # Token pairs sent to all executors for the lookup (about 50 bytes each); a larger table is joined by a shuffle.
 MAX_BROADCAST_PAIRS = 3_000_000
 # Token pairs of a group up to this number are listed one by one; larger groups are counted by distinct ids.
@@ -37,17 +35,6 @@ ENCODED = ("id long, n_a long, n_b long, n_groups long, n_links long, groups_sha
            "pairs array<long>, times array<long>")
 
 
-class Word(NamedTuple):
-    """One word's tokens: how many, its groups as text, and the linked id pairs with their number."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    pairs: bytes
-    times: bytes
-
-
 def byte_symbols() -> dict[str, int]:
     """The character that byte-level vocabularies write for each byte: itself if it is printable, else one from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -55,71 +42,142 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def token_groups(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> list[tuple[list[int], list[int]]]:
-    """Ids of both sides between the places where a token of each side ends."""
-    groups, i, j = [], 0, 0
-    for end in sorted(set(a_ends).intersection(b_ends)):
-        next_i, next_j = a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
-        groups.append((a[i:next_i], b[j:next_j]))
-        i, j = next_i, next_j
-    return groups
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of all ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-@lru_cache(maxsize=1)
-def word_aligner(bytes_file: str, pieces_file: str) -> Callable[[str], Word | None]:
-    """A function that aligns one word; it returns None if a tokenizer doesn't give the word back."""
-    from sentencepiece import SentencePieceProcessor
-    from tokenizers import Tokenizer
-
-    by_bytes, by_pieces = Tokenizer.from_file(bytes_file), SentencePieceProcessor(model_file=pieces_file)
-    by_bytes.encode_special_tokens = True
-    symbols, n_pieces = byte_symbols(), by_pieces.get_piece_size()
-    a_bytes = {i: bytes(symbols[c] for c in token) for token, i in by_bytes.get_vocab().items()
-               if all(c in symbols for c in token)}
-    b_bytes = [bytes([int(piece[3:5], 16)]) if by_pieces.is_byte(i) else piece.replace("▁", " ").encode()
-               for i, piece in enumerate(map(by_pieces.id_to_piece, range(n_pieces)))]
-
-    def align(word: str) -> Word | None:
-        spaced = f" {word}"
-        left, right = by_bytes.encode(spaced, add_special_tokens=False), by_pieces.encode(word, return_type="proto").pieces
+class TokenizerPair:
+    """Both tokenizers with the bytes of their tokens."""
+
+    def __init__(self, bytes_file: str, pieces_file: str):
+        from sentencepiece import SentencePieceProcessor
+        from tokenizers import Tokenizer
+
+        self.left, self.right = Tokenizer.from_file(bytes_file), SentencePieceProcessor(model_file=pieces_file)
+        self.left.encode_special_tokens = True
+        symbols, self.n_pieces = byte_symbols(), self.right.get_piece_size()
+        self.left_bytes = {i: bytes(symbols.get(c, 0) for c in token) for token, i in self.left.get_vocab().items()}
+        self.right_bytes = [
+            bytes([int(piece[3:5], 16)]) if self.right.is_byte(i) else piece.replace("▁", " ").encode()
+            for i, piece in enumerate(map(self.right.id_to_piece, range(self.n_pieces)))]
+        self.ids = max(self.n_pieces, 1 + max(self.left_bytes))
+        self.labels = [f"{i}{mark}" for mark in ",|;" for i in range(self.ids)]
+
+    def encode(self, words: list[str]) -> Iterator[tuple | None]:
+        """Ids and byte ends of both sides for runs of ``words``, each behind a space; None for a word that changes."""
+        text = " ".join(words)
+        spaced = f" {text}"
+        left, right = self.left.encode(spaced, add_special_tokens=False), self.right.encode(text, return_type="proto").pieces
         a, b = left.ids, [piece.id for piece in right]
-        a_decoded, b_decoded = [a_bytes.get(i, b"") for i in a], [b_bytes[i] for i in b]
-        if not b"".join(a_decoded) == b"".join(b_decoded) == spaced.encode():
-            return None
-        if spaced.isascii():
-            a_ends, b_ends = [end for _, end in left.offsets], [piece.end + 1 for piece in right]
+        a_bytes, b_bytes = [self.left_bytes[i] for i in a], [self.right_bytes[i] for i in b]
+        if not b"".join(a_bytes) == b"".join(b_bytes) == spaced.encode():
+            if len(words) == 1:
+                yield None
+            else:
+                for word in words:
+                    yield from self.encode([word])
+        elif spaced.isascii():
+            yield a, [end for _, end in left.offsets], b, [piece.end + 1 for piece in right]
         else:
-            a_ends, b_ends = (list(accumulate(map(len, decoded))) for decoded in (a_decoded, b_decoded))
-        groups, links = token_groups(a, a_ends, b, b_ends), {}
-        for a_ids, b_ids in groups:
-            few = len(a_ids) * len(b_ids) <= LISTED_PAIRS
-            b_times = [(i, 1) for i in b_ids] if few else Counter(b_ids).items()
-            for i, m in [(i, 1) for i in a_ids] if few else Counter(a_ids).items():
-                for j, n in b_times:
-                    links[i * n_pieces + j] = links.get(i * n_pieces + j, 0) + m * n
-        text = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-        return Word(len(a), len(b), len(groups), text, np.fromiter(links, np.int64).tobytes(),
-                    np.fromiter(links.values(), np.int64).tobytes())
-
-    remembered = lru_cache(REMEMBERED_WORDS)(align)
-    return lambda word: remembered(word) if len(word) <= LONGEST_REMEMBERED else align(word)
-
-
-def align_text(text: str | None, align: Callable[[str], Word | None]) -> tuple:
-    """Token, group and link numbers of a text, its groups' hash, and its distinct id pairs with their number."""
-    words = WORD_STARTS.split(text) if text else []
-    known = {word: align(word) for word in dict.fromkeys(words)}
-    if not words or None in known.values():
-        return 0, 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64)
-    repeats = Counter(words)
-    n_a, n_b, n_groups = (sum(n * known[word][i] for word, n in repeats.items()) for i in range(3))
-    pairs = np.frombuffer(b"".join([known[word].pairs for word in repeats]), np.int64)
-    times = np.frombuffer(b"".join([known[word].times for word in repeats]), np.int64)
-    times = times * np.repeat([*repeats.values()], [len(known[word].pairs) // 8 for word in repeats])
-    order = np.argsort(pairs, kind="stable")
-    first = np.flatnonzero(np.diff(pairs[order], prepend=-1))
-    digest = hashlib.sha256(";".join([known[word].groups for word in words]).encode()).hexdigest()
-    return n_a, n_b, n_groups, int(times.sum()), digest, pairs[order][first], np.add.reduceat(times[order], first)
+            yield a, np.cumsum([*map(len, a_bytes)]), b, np.cumsum([*map(len, b_bytes)])
+
+
+@lru_cache(maxsize=1)
+def load_tokenizers(bytes_file: str, pieces_file: str) -> TokenizerPair:
+    """The tokenizers of two files, kept for the next batches of a worker."""
+    return TokenizerPair(bytes_file, pieces_file)
+
+
+class AlignedWords:
+    """Groups and links of distinct words.
+
+    ``counts`` has a row per word: tokens of both sides, groups and links. ``texts`` are the ids by group, and
+    word i links the id pairs ``pairs[first[i]:first[i + 1]]`` as often as ``times`` tells. ``changed`` marks
+    words that a tokenizer doesn't give back.
+    """
+
+    def __init__(self, words: list[str], tokenizers: TokenizerPair):
+        # A word with white space at its end would run into the next one.
+        alone = np.array([not w or w[-1].isspace() for w in words], bool)
+        runs = [*batched(np.flatnonzero(~alone).tolist(), WORDS_PER_CALL), *((i,) for i in np.flatnonzero(alone).tolist())]
+        order = np.array([i for run in runs for i in run], np.int64)
+        word_ends = np.cumsum([1 + len(words[i].encode()) for i in order])
+        self.changed = np.zeros(len(words), bool)
+        parts, at = [], 0
+        for run in runs:
+            for part in tokenizers.encode([words[i] for i in run]):
+                if part is None:
+                    word = np.searchsorted(word_ends, at, "right")
+                    self.changed[order[word]] = True
+                    at = word_ends[word]
+                else:
+                    a, a_ends, b, b_ends = part
+                    parts.append((a, np.asarray(a_ends) + at, b, np.asarray(b_ends) + at))
+                    at = parts[-1][1][-1]
+        a, a_ends, b, b_ends = (np.concatenate([np.empty(0, np.int64), *side]).astype(np.int64)
+                                for side in (zip(*parts) if parts else [[]] * 4))
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
+        n_a, n_b = np.bincount(a_group, minlength=len(cuts)), np.bincount(b_group, minlength=len(cuts))
+        word = order[np.searchsorted(word_ends, cuts)]
+
+        few = n_a * n_b <= LISTED_PAIRS
+        listed = few[a_group]
+        partners = n_b[a_group[listed]]
+        pairs = [np.repeat(a[listed], partners) * tokenizers.n_pieces
+                 + b[_ranges((np.cumsum(n_b) - n_b)[a_group[listed]], partners)]]
+        times, owner = [np.ones(len(pairs[0]), np.int64)], [np.repeat(word[a_group[listed]], partners)]
+        for group in np.flatnonzero(~few):
+            (i, m), (j, n) = (np.unique(ids[slice(*np.searchsorted(groups, [group, group + 1]))], return_counts=True)
+                              for ids, groups in ((a, a_group), (b, b_group)))
+            pairs.append((i[:, None] * tokenizers.n_pieces + j).ravel())
+            times.append((m[:, None] * n).ravel())
+            owner.append(np.full(len(pairs[-1]), word[group]))
+        pairs, times, owner = map(np.concatenate, (pairs, times, owner))
+        by_word = np.argsort(owner, kind="stable")
+        self.pairs, self.times = pairs[by_word], times[by_word]
+        self.first = np.searchsorted(owner[by_word], np.arange(len(words) + 1))
+        self.counts = np.stack([np.bincount(word, weights, len(words)) for weights in (n_a, n_b, np.ones(len(cuts)))]
+                               + [np.bincount(owner, times, len(words))], axis=1).astype(np.int64)
+
+        # Ids in the order of groups, each followed by a comma or by what ends its side of the group.
+        codes = np.concatenate([a + tokenizers.ids * (np.diff(a_group, append=-1) != 0),
+                                b + 2 * tokenizers.ids * (np.diff(b_group, append=-1) != 0)])
+        codes = codes[np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")]
+        labels = [tokenizers.labels[i] for i in codes.tolist()]
+        ends = np.cumsum((self.counts[:, 0] + self.counts[:, 1])[order]).tolist()
+        self.texts = [""] * len(words)
+        for i, low, high in zip(order.tolist(), [0, *ends], ends):
+            self.texts[i] = "".join(labels[low:high])
+
+
+def align_texts(texts: list[str | None], tokenizers: TokenizerPair) -> list:
+    """Columns with a row per text: the numbers of tokens, groups and links, the groups' hash, and the id pairs."""
+    numbers: dict[str, int] = {}
+    split = [[numbers.setdefault(word, len(numbers)) for word in WORD_STARTS.split(text)] if text else [] for text in texts]
+    words = AlignedWords([*numbers], tokenizers)
+    size = np.array([*map(len, split)], np.int64)
+    word, text = np.concatenate([np.empty(0, np.int64), *split]).astype(np.int64), np.repeat(np.arange(len(texts)), size)
+    good = size > 0
+    good[text[words.changed[word]]] = False
+    word, text = word[good[text]], text[good[text]]
+    counts = [np.bincount(text, column[word], len(texts)).astype(np.int64) for column in words.counts.T]
+    digests = [hashlib.sha256("".join([words.texts[i] for i in own])[:-1].encode()).hexdigest() if fine else ""
+               for own, fine in zip(split, good.tolist())]
+
+    both, repeats = np.unique(text * len(numbers) + word, return_counts=True)
+    text, word = both // max(1, len(numbers)), both % max(1, len(numbers))
+    links = words.first[word + 1] - words.first[word]
+    place, text = _ranges(words.first[word], links), np.repeat(text, links)
+    pairs, times = words.pairs[place], words.times[place] * np.repeat(repeats, links)
+    order = np.lexsort((pairs, text))
+    pairs, text = pairs[order], text[order]
+    new = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]) | (text[1:] != text[:-1]))[:len(pairs)])
+    times = np.add.reduceat(times[order], new) if len(new) else times
+    bounds = pa.array(np.searchsorted(text[new], np.arange(len(texts) + 1)), pa.int32())
+    return [*map(pa.array, counts), pa.array(digests, pa.string()),
+            *[pa.ListArray.from_arrays(bounds, pa.array(values, pa.int64())) for values in (pairs[new], times)]]
 
 
 def align_tokens(docs: DataFrame, bytes_file: str, pieces_file: str, *, id_col: str = "doc_id",
@@ -134,13 +192,10 @@ def align_tokens(docs: DataFrame, bytes_file: str, pieces_file: str, *, id_col:
     documents of their own; other columns are ignored. Both files must be readable on every executor.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align = word_aligner(bytes_file, pieces_file)
+        tokenizers = load_tokenizers(bytes_file, pieces_file)
         for batch in bounded(batches, 1):
-            rows = [align_text(text, align) for text in batch.column(1).to_pylist()]
-            columns = [*zip(*rows)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array(c, pa.int64()) for c in columns[:4]], pa.array(columns[4], pa.string()),
-                 *[pa.array(c, pa.list_(pa.int64())) for c in columns[5:]]],
+                [batch.column(0), *align_texts(batch.column(1).to_pylist(), tokenizers)],
                 ["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
