@@ -14,21 +14,35 @@ from playlens.llm.language import UNKNOWN, fit_language_model, identify_language
 from playlens.llm.lines import drop_repeated_lines
 from playlens.llm.mixing import mixed_documents
 from playlens.llm.near_duplicates import near_duplicates
+from playlens.llm.passages import drop_repeated_passages
 from playlens.llm.tables import materialize
 
+TEXT_COLUMNS = ("doc_id", "text")
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but id and text renamed, so that no operator's result can replace one."""
+    return docs.toDF(*[c if c in TEXT_COLUMNS else f"document_{c}" for c in docs.columns])
+
+
+def put_back(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names, after :func:`set_aside`."""
+    return found.select(*[F.col(c if c in TEXT_COLUMNS else f"document_{c}").alias(c) for c in docs.columns])
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: texts without letters, or no text at all."""
-    found = identify_language(docs.withColumnRenamed("score", "_score") if "score" in docs.columns else docs,
-                              fit_language_model(docs))
-    return found.filter(found["lang_pred"] != UNKNOWN).select(*docs.columns)
+    """Drop documents in which no language can be told (texts without letters, or no text) and fill in missing languages."""
+    found = identify_language(set_aside(docs), fit_language_model(docs))
+    found = found.filter(found["lang_pred"] != UNKNOWN).withColumn("document_lang", F.coalesce("document_lang", "lang_pred"))
+    return put_back(found, docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out lines that repeat an earlier line, and documents of which nothing else is left."""
-    left = drop_repeated_lines(docs)
-    emptied = left["repeated_lines"].isNotNull() & (F.trim(left["text"]) == "")
-    return left.filter(~emptied).select(*docs.columns)
+    """Take out lines and long passages that the corpus has elsewhere, and documents of which nothing else is left."""
+    left = materialize(drop_repeated_lines(set_aside(docs)), "lines-left")
+    left = drop_repeated_passages(left)
+    changed = left["repeated_lines"].isNotNull() | left["repeated_passages"].isNotNull()
+    return put_back(left.filter(~(changed & (F.trim(left["text"]) == ""))), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

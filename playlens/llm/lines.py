@@ -1,10 +1,10 @@
-"""Remove lines that repeat elsewhere in the corpus, also with a few edits.
+"""Remove lines that repeat elsewhere in the corpus, also with a typing error.
 
 Equal lines are collapsed first. The rest is a segment-partition join: a line is cut into
 ``max_edits`` + 1 segments, at least one of which must survive in any line within that many edits.
 So segments are matched with the substrings of other lines, by length and near the same place, and
-a bit-parallel edit distance limited to a band decides. The same join over words instead of
-characters finds lines in which one word, number or date differs, however many characters that is.
+a bit-parallel edit distance limited to a band decides. Lines that state another number or another
+short word may state another fact and are never taken for repeats.
 """
 
 from __future__ import annotations
@@ -14,23 +14,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.linking import link_buckets
+from playlens.llm.linking import bucket_links, join_frequent, representatives
 from playlens.llm.tables import materialize
-from playlens.llm.words import mix, word_hashes
+from playlens.llm.words import mix
 
 MAX_EDITS = 1
 # Shorter lines (headings, list marks) repeat by nature and stay.
 MIN_CHARS = 10
 # Shorter lines must be equal: an edit would change too much of them.
 MIN_EDIT_CHARS = 24
-# One word may differ in lines of at least so many words, if it is no longer than this part of the line.
-MIN_WORDS = 4
-WORD_PART = 1 / 4
+# In a shorter word, another letter likely makes another word.
+MIN_WORD_CHARS = 5
 WORD = re.compile("[^ \t-\r]+")
+NUMBER = re.compile(r"\d+")
+SIGN = re.compile(r"[\W_]+")
 PIECE_CHARS = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 
@@ -56,37 +56,41 @@ def probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
                 yield shorter, number, offset
 
 
-def signature_keys(symbols: np.ndarray, length: np.ndarray, max_edits: int,
-                   min_length: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the segments and substrings of lines: (row, key, whether it is a segment), and a mark per line.
+def signature_keys(symbols: np.ndarray, length: np.ndarray, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each line's segments, then of its substrings (0: the line has none there), and a mark per line.
 
-    Lines are given as their symbols, characters or word hashes, one line after the other, and their
-    lengths; those under ``min_length`` are left out. An edit changes at most two bits of a mark: they
-    say which symbols occur an odd number of times.
+    Lines are given as their characters, one line after the other, and their lengths. Keys also
+    depend on the line's digits, which must agree. An edit changes at most two bits of a mark: they
+    say which characters occur an odd number of times.
     """
     begin = np.cumsum(length) - length
     # Sums of character values times powers of a base; the inverse power moves a substring to the front.
     powers, inverse = (np.multiply.accumulate(np.append(np.uint64(1), np.full(len(symbols), x, np.uint64)))
                        for x in (BASE, pow(BASE, -1, 1 << 64)))
-    total = np.append(np.uint64(0), np.cumsum(mix(symbols) * powers[:-1]))
-    rows, keys, own = [], [], []
-    places = [(0, number, 0, True) for number in range(max_edits + 1)] + [(*p, False) for p in probes(max_edits)]
-    for shorter, number, offset, is_segment in places:
+    values = mix(symbols)
+    total = np.append(np.uint64(0), np.cumsum(values * powers[:-1]))
+    digits = np.flatnonzero((symbols >= ord("0")) & (symbols <= ord("9")))
+    digit_total = np.append(np.uint64(0), np.cumsum(values[digits] * powers[:len(digits)]))
+    low, high = np.searchsorted(digits, begin), np.searchsorted(digits, begin + length)
+    numbers = mix((digit_total[high] - digit_total[low]) * inverse[low])
+    # A substring in the segment's own place has the segment's key.
+    places = [(0, number, 0) for number in range(max_edits + 1)]
+    places += [place for place in probes(max_edits) if place not in places]
+    keys = np.zeros((len(length), len(places)), np.uint64)
+    for column, (shorter, number, offset) in enumerate(places):
         other = length - shorter
         start, size = segment(other, number, max_edits)
         start = start + offset
-        fits = np.flatnonzero((other >= min_length) & (start >= 0) & (start + size <= length))
+        fits = np.flatnonzero((other >= 0) & (start >= 0) & (start + size <= length))
         low = (begin + start)[fits]
         value = (total[low + size[fits]] - total[low]) * inverse[low]
         place = (other[fits] * (max_edits + 1) + number + 1).astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
-        keys.append(mix(value ^ place))
-        rows.append(fits)
-        own.append(np.full(len(fits), is_segment))
+        keys[fits, column] = mix(value ^ place ^ numbers[fits])
     marks = np.zeros(len(length), np.int64)
     if len(symbols):
         filled = np.flatnonzero(length)
         marks[filled] = np.bitwise_xor.reduceat(np.int64(1) << (symbols % 64).astype(np.int64), begin[filled])
-    return np.concatenate(rows), np.concatenate(keys), np.concatenate(own), marks
+    return keys, marks
 
 
 def edit_distance(a: str, b: str, limit: int) -> int:
@@ -121,35 +125,28 @@ def edit_distance(a: str, b: str, limit: int) -> int:
     return min(score, limit + 1)
 
 
-def one_word_differs(a: str, b: str) -> bool:
-    """Whether replacing, adding or removing one word that is not too long turns one line into the other."""
-    x, y = WORD.findall(a), WORD.findall(b)
-    shorter = min(len(x), len(y))
-    if shorter < MIN_WORDS or abs(len(x) - len(y)) > 1:
+def states_the_same(a: str, b: str) -> bool:
+    """Whether two lines a few edits apart have the same numbers, and the same words but for errors in long ones."""
+    if NUMBER.findall(a) != NUMBER.findall(b):
         return False
-    same = next((i for i in range(shorter) if x[i] != y[i]), shorter)
-    x, y = x[same:], y[same:]
-    while x and y and x[-1] == y[-1]:
-        x.pop()
-        y.pop()
-    return max(len(x), len(y)) <= 1 and max(map(len, x + y), default=0) <= WORD_PART * max(len(a), len(b))
+    if SIGN.sub("", a) == SIGN.sub("", b):
+        return True
+    x, y = WORD.findall(a), WORD.findall(b)
+    return len(x) == len(y) and all(p == q or min(len(p), len(q)) >= MIN_WORD_CHARS for p, q in zip(x, y))
 
 
 def _signatures(max_edits: int):
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch.drop_duplicates("id")
             piece = batch["line"].str.len().cumsum() // PIECE_CHARS
             for _, part in batch.groupby(piece.to_numpy()):
                 texts = part["line"].tolist()
                 chars = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32)
-                words, offsets = word_hashes(pa.array(texts, pa.string()))
-                for symbols, size, edits, least in ((chars, np.fromiter(map(len, texts), np.int64, len(texts)), max_edits, 0),
-                                                    (words, np.diff(offsets), 1, MIN_WORDS)):
-                    rows, keys, own, marks = signature_keys(symbols, size, edits, least)
-                    # Keys of words and of characters never meet, so sizes and marks compare like with like.
-                    keys = keys if symbols is chars else mix(keys)
-                    yield pd.DataFrame({"key": keys.view(np.int64), "id": part["id"].to_numpy()[rows],
-                                        "size": size[rows].astype(np.int32), "marks": marks[rows], "segment": own})
+                size = np.fromiter(map(len, texts), np.int64, len(texts))
+                keys, marks = signature_keys(chars, size, max_edits)
+                yield pd.DataFrame({"id": part["id"].to_numpy(), "size": size.astype(np.int32), "marks": marks,
+                                    "keys": list(keys.view(np.int64))})
 
     return sign
 
@@ -157,7 +154,8 @@ def _signatures(max_edits: int):
 def _within(max_edits: int):
     @F.pandas_udf("boolean")
     def within(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([one_word_differs(x, y) or edit_distance(x, y, max_edits) <= max_edits for x, y in zip(a, b)], dtype=bool)
+        return pd.Series([states_the_same(x, y) and edit_distance(x, y, max_edits) <= max_edits for x, y in zip(a, b)],
+                         dtype=bool)
 
     return within
 
@@ -166,9 +164,10 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
                    min_chars: int = MIN_CHARS, min_edit_chars: int = MIN_EDIT_CHARS) -> DataFrame:
     """Documents that have repeated lines: id and the ascending numbers (from 0) of those lines.
 
-    Lines are compared trimmed and lower-cased, by a 64-bit hash where they are equal. Those within
-    ``max_edits`` of each other or with one differing word, directly or through others, form a group;
-    all but the group's first line, by document id and line number, are repeated. Lines under ``min_chars`` never are, and
+    Lines are compared trimmed and lower-cased, by a 64-bit hash where they are equal. Of equal lines the
+    first stays, by document id and line number. Of lines within ``max_edits`` of each other that state
+    the same (:func:`states_the_same`), the one with the most such neighbours stays, so each repeated
+    line equals or nearly equals one that stays. Lines under ``min_chars`` are never repeated, and
     those under ``min_edit_chars`` only if equal. Null and empty texts have no lines of interest.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
@@ -179,30 +178,33 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         return lines.withColumn("id", F.xxhash64("line"))
 
     places = materialize(lines_of(texts).select("doc", "number", "id"), "line-places")
+    counted = places.groupBy("id").agg(F.min(F.struct("doc", "number")).alias("first"), F.count("*").alias("times"))
     long_lines = lines_of(texts).filter(F.length("line") >= min_edit_chars)
-    keys = materialize(long_lines.select("id", "line").mapInPandas(
-        _signatures(max_edits), "key long, id long, size int, marks long, segment boolean"), "line-keys")
+    signed = materialize(long_lines.select("id", "line").mapInPandas(
+        _signatures(max_edits), "id long, size int, marks long, keys array<long>"), "line-keys")
+    keys = signed.select("id", F.struct("size", "marks").alias("traits"), F.posexplode("keys").alias("place", "key")).filter("key <> 0")
     shared = keys.groupBy("key").agg(
-        F.min("id").alias("lo"), F.max("id").alias("hi"), F.max("segment").alias("segment"))
-    buckets = keys.select("key", "id", F.struct("size", "marks").alias("traits")).join(
-        shared.filter("lo < hi and segment").select("key"), "key")
-    buckets = materialize(buckets.distinct(), "line-buckets")
+        F.min("id").alias("lo"), F.max("id").alias("hi"), F.min("place").alias("place"))
+    shared = materialize(shared.filter((F.col("lo") < F.col("hi")) & (F.col("place") <= max_edits)).select("key"), "shared-keys")
+    buckets = materialize(keys.join(shared, "key").select("key", "id", "traits").distinct(), "line-buckets")
     firsts = places.join(buckets.select("id").distinct(), "id").groupBy("id").agg(F.min("doc").alias("doc"))
-    wanted = firsts.select("doc").distinct()
-    found = lines_of(texts.join(wanted, "doc", "left_semi")).select("doc", "id", "line").join(firsts, ["doc", "id"])
+    firsts = materialize(firsts, "line-firsts")
+    found = lines_of(texts.join(firsts.select("doc").distinct(), "doc", "left_semi")).select("doc", "id", "line").join(
+        firsts, ["doc", "id"])
     contents = materialize(found.dropDuplicates(["id"]).select("id", "line"), "line-contents")
-    within, edits = _within(max_edits), max(1, max_edits)
+    within = _within(max_edits)
 
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(contents.toDF("a", "line_a"), "a").join(contents.toDF("b", "line_b"), "b")
         return both.filter(within("line_a", "line_b"))
 
-    groups = link_buckets(buckets, verify, lambda a, b: (F.abs(a["size"] - b["size"]) <= edits) & (
-        F.bit_count(a["marks"].bitwiseXOR(b["marks"])) <= 2 * edits))
-    grouped = materialize(places.join(groups, "id", "left").select(
-        "doc", "number", F.coalesce("component", "id").alias("line")), "line-groups")
-    first = grouped.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), F.count("*").alias("times"))
-    repeated = grouped.join(first.filter("times > 1"), "line").filter(F.struct("doc", "number") != F.col("first"))
+    links, _ = bucket_links(buckets, verify, lambda a, b: (F.abs(a["size"] - b["size"]) <= max_edits) & (
+        F.bit_count(a["marks"].bitwiseXOR(b["marks"])) <= 2 * max_edits))
+    repeats = counted.withColumn("kept", F.lit(None).cast("long"))
+    if links is not None:
+        repeats = counted.join(representatives(links), "id", "left")
+    repeats = materialize(repeats.filter("times > 1 or kept is not null"), "line-repeats")
+    repeated = join_frequent(places, repeats, "id").filter(F.col("kept").isNotNull() | (F.struct("doc", "number") != F.col("first")))
     return repeated.groupBy("doc").agg(F.array_sort(F.collect_list("number")).alias("repeated_lines")).withColumnRenamed(
         "doc", id_col)
 

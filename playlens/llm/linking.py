@@ -7,12 +7,16 @@ join or an aggregation that can be combined before the shuffle and split when sk
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.llm.tables import materialize
 
+# A key with one in so many rows is too frequent for one task; there are at most so many of them.
+FREQUENT_SHARE = 2000
+
 
 def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -54,7 +58,19 @@ def link_buckets(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
                  comparable: Callable[[Column, Column], Column],
                  first_key: Callable[[Column, Column], Column] | None = None,
                  traits: DataFrame | None = None) -> DataFrame:
-    """Groups (id, component) of the ids that ``verify`` links among those sharing a bucket (key, id, traits).
+    """Groups (id, component) of the ids that ``verify`` links among those sharing a bucket; see :func:`bucket_links`."""
+    groups = bucket_links(buckets, verify, comparable, first_key, traits)[1]
+    return groups if groups is not None else buckets.sparkSession.createDataFrame([], "id long, component long")
+
+
+def bucket_links(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                 comparable: Callable[[Column, Column], Column],
+                 first_key: Callable[[Column, Column], Column] | None = None,
+                 traits: DataFrame | None = None) -> tuple[DataFrame | None, DataFrame | None]:
+    """Verified links (a, b) among ids sharing a bucket (key, id, traits), and their groups (id, component).
+
+    The links connect all that belongs together but need not be all there are. Both are None where
+    no pair came up.
 
     ``comparable`` tells from the traits of two ids whether a link is possible at all; it is part of the
     joins, so other pairs never become rows. ``verify`` takes distinct pairs (a, b), a < b, and returns
@@ -65,8 +81,6 @@ def link_buckets(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
     first key that the traits share, a pair comes up in that bucket only. Wide traits can come as a table
     (id, traits) of their own: then they are not stored with each bucket but attached for the comparisons.
     """
-    spark = buckets.sparkSession
-
     def with_traits(rows: DataFrame) -> DataFrame:
         return rows if traits is None else rows.join(traits, "id")
 
@@ -109,4 +123,37 @@ def link_buckets(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
             groups = materialize(components(links), "groups")
         elif groups is None:
             break
-    return groups if groups is not None else spark.createDataFrame([], "id long, component long")
+    return links, groups
+
+
+def representatives(links: DataFrame) -> DataFrame:
+    """(id, kept) for ids that a link (a, b) ties to one that stays; ids not listed stay.
+
+    The id with the most links stays and its neighbours go, then the same among the rest, until no
+    link is left. So no two linked ids stay, and each id that goes is linked to one that stays.
+    """
+    links = links.select("a", "b").distinct()
+    rounds = []
+    while not links.isEmpty():
+        both = materialize(links.union(links.select("b", "a")), "open-links")
+        rank = both.groupBy("a").agg(F.struct(F.count("*").alias("n"), F.col("a").alias("id")).alias("rank"))
+        best = both.join(rank.select(F.col("a").alias("b"), "rank"), "b").groupBy("a").agg(F.max("rank").alias("best"))
+        kept = rank.join(best, "a").filter(F.col("rank") > F.col("best")).select(F.col("a").alias("kept"))
+        gone = materialize(both.join(kept, both["a"] == kept["kept"]).groupBy(F.col("b").alias("id")).agg(
+            F.min("kept").alias("kept")), "replaced")
+        rounds.append(gone)
+        links = links.join(gone.select(F.col("id").alias("a")), "a", "left_anti").join(
+            gone.select(F.col("id").alias("b")), "b", "left_anti").select("a", "b")
+        links = materialize(links, "links-left")
+    return reduce(DataFrame.union, rounds) if rounds else links.toDF("id", "kept")
+
+
+def join_frequent(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with ``counted``, which has the number of rows of each ``key`` as ``times``.
+
+    Keys that hold a fixed share of the rows, a limited number, are broadcast, so no task gets all their rows.
+    """
+    frequent = F.col("times") * FREQUENT_SHARE >= rows.count()
+    hot = F.broadcast(counted.filter(frequent))
+    return rows.join(hot, key).unionByName(
+        rows.join(hot.select(key), key, "left_anti").join(counted.filter(~frequent), key))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.llm import (benchmark_leaks, embeddings, language, language_model, lines, mixing, near_duplicates,
-                          personal_data, quality, sharding, token_alignment, warc)
+                          passages, personal_data, quality, sharding, token_alignment, warc)
+from playlens.llm.tables import materialize
 from playlens.session import work_path
 
 SHARDS = 24
@@ -37,12 +38,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many lines it has and which of them repeat an earlier line of the corpus."""
-    docs = _table(spark, data_dir, "documents")
+    """Per document, which lines repeat another line of the corpus, and which passages of the rest another document has."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     count = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
-    return docs.select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(count).alias("n_lines")).join(
-        lines.repeated_lines(docs), "doc_id", "left").select(
-        "doc_id", "n_lines", F.coalesce(F.size("repeated_lines"), F.lit(0)).alias("n_repeated"), "repeated_lines")
+    docs = docs.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(count))
+    left = materialize(lines.drop_repeated_lines(docs), "lines-left")
+    return left.join(passages.repeated_passages(left), "doc_id", "left").select(
+        "doc_id", "n_lines", F.coalesce(F.size("repeated_lines"), F.lit(0)).alias("n_repeated"), "repeated_lines",
+        "repeated_passages")
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,3 +41,15 @@ def test_pipeline_drops_what_it_should_and_keeps_the_rest(spark, tmp_path):
     assert everything - kept["near duplicates"].keys() == {100, 101, 102, 103}
     assert kept["benchmark leaks"].keys() == everything - {100, 101, 102, 103, 104}
     assert kept["source mix"].keys() <= kept["benchmark leaks"].keys() and len(kept["source mix"]) > 20
+
+
+def test_stages_keep_columns_named_like_results(spark):
+    rows = [(i, f"invented line number {i} of the first kind\nthe same closing line everywhere", "xx" if i else None, 7.5, "own", [i], "p")
+            for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string, "
+                                       "repeated_lines array<int>, repeated_passages string")
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.remove_repeated_lines):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        assert {r.doc_id: r[3:] for r in found.collect()} == {r[0]: r[3:] for r in rows}
+    assert {r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {"xx"}
