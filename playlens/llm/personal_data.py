@@ -84,26 +84,31 @@ def _confirmed(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(text: Column, found: Column, kind: Kind) -> Column:
-    """Positions, confirmation and score of the matches ``found`` of a kind, from the text between them."""
-    gaps = F.split(text, kind.pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.expr(
-        "cast(array() as array<struct<kind:string,start:int,end:int,value:string,score:double>>)").alias("spans"))
-
-    def add(state: Column, i: Column) -> Column:
-        value, before, after = F.get(found, i), F.get(gaps, i), F.get(gaps, i + 1)
-        begin = state["at"] + F.length(before)
-        end = begin + F.length(value)
-        near = F.lower(F.concat(F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS), F.lit(" "),
-                                F.substring(after, 1, CONTEXT_CHARS)))
+def _starts(found: Column, gaps: Column) -> Column:
+    """Where the matches ``found`` start, from the ``gaps`` of text before them."""
+    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<int>)").alias("starts"))
+
+    def add(state: Column, pair: Column) -> Column:
+        begin = state["at"] + pair["before"]
+        return F.struct((begin + pair["own"]).alias("at"), F.concat(state["starts"], F.array(begin)).alias("starts"))
+
+    lengths = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda value, before: F.struct(
+        F.length(before).alias("before"), F.length(value).alias("own")))
+    return F.aggregate(lengths, start, add, lambda state: state["starts"])
+
+
+def _spans(found: Column, gaps: Column, starts: Column, kind: Kind) -> Column:
+    """The matches ``found`` of a kind that are confirmed and score high enough with the words around them."""
+
+    def span(value: Column, i: Column) -> Column:
+        near = F.lower(F.concat(F.substring(F.get(gaps, i), -CONTEXT_CHARS, CONTEXT_CHARS), F.lit(" "),
+                                F.substring(F.get(gaps, i + 1), 1, CONTEXT_CHARS)))
         score = F.when(near.rlike(kind.context), min(1.0, kind.score + CONTEXT_BONUS)).otherwise(kind.score)
-        span = F.struct(F.lit(kind.name).alias("kind"), begin.alias("start"), end.alias("end"),
+        begin = F.get(starts, i)
+        return F.struct(F.lit(kind.name).alias("kind"), begin.alias("start"), (begin + F.length(value)).alias("end"),
                         value.alias("value"), score.cast("double").alias("score"))
-        kept = F.when(_confirmed(kind.name, value) & (score >= MIN_SCORE), F.array(span)).otherwise(
-            F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:string,score:double>>)"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, add, lambda state: state["spans"])
+    return F.filter(F.transform(found, span), lambda s: _confirmed(kind.name, s["value"]) & (s["score"] >= MIN_SCORE))
 
 
 def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -114,7 +119,11 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text"))
     rows = rows.withColumns({f"_{k.name}": F.regexp_extract_all("_text", F.lit(k.pattern), 0) for k in KINDS})
+    # As columns of their own the gaps are split once, not for each match.
+    rows = rows.withColumns({f"_{k.name}_gaps": F.when(F.size(f"_{k.name}") > 0, F.split("_text", k.pattern, -1)) for k in KINDS})
+    rows = rows.withColumns({f"_{k.name}_starts": F.when(F.size(f"_{k.name}") > 0, _starts(
+        F.col(f"_{k.name}"), F.col(f"_{k.name}_gaps"))) for k in KINDS})
     none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:string,score:double>>)")
     return rows.select(id_col, F.concat(*[
-        F.when(F.size(f"_{k.name}") > 0, _spans(F.col("_text"), F.col(f"_{k.name}"), k)).otherwise(none)
+        F.when(F.size(f"_{k.name}") > 0, _spans(*[F.col(f"_{k.name}{part}") for part in ("", "_gaps", "_starts")], k)).otherwise(none)
         for k in KINDS]).alias("spans"))
