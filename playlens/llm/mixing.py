@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.llm.tables import materialize
@@ -23,8 +23,9 @@ MAX_REPEATS = 3
 BLOCKS = 4096
 SHARDS = 64
 SEED = 17
-# Documents from which the last words of a source's target are picked to measure.
+# Documents from which the last words of a source's target are picked to measure, and how many words that are.
 FILL_DOCUMENTS = 1000
+FILL_WORDS = 1 << 17
 
 
 def target_sizes(sizes: Sequence[int], weights: Sequence[float], max_repeats: float) -> list[float]:
@@ -52,14 +53,35 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.concatenate([split_quotas(left, half, rng), split_quotas(quotas - left, shards - half, rng)])
 
 
+def nearest_sum(sizes: Sequence[int], wanted: int) -> list[int]:
+    """Positions of ``sizes`` whose sum comes nearest to ``wanted``, exactly, by the set of all reachable sums."""
+    # Bit s of a number says whether the sizes so far reach the sum s.
+    reached, mask = [1], (1 << 2 * wanted + 1) - 1
+    for size in sizes:
+        reached.append((reached[-1] | reached[-1] << size) & mask)
+    below = (reached[-1] & ((1 << wanted + 1) - 1)).bit_length() - 1
+    above = reached[-1] >> wanted
+    above = wanted + (above & -above).bit_length() - 1 if above else below
+    total, chosen = below if wanted - below <= above - wanted or above < wanted else above, []
+    for i in range(len(sizes) - 1, -1, -1):
+        if not reached[i] >> total & 1:
+            chosen.append(i)
+            total -= sizes[i]
+    return chosen
+
+
 def _best_fill(rows: pd.DataFrame) -> pd.DataFrame:
-    """Choose documents, largest first, that fit into what is left of the source's target."""
-    left, chosen = rows["missing"].iloc[0], []
-    for doc, size in rows.sort_values(["size", "id"], ascending=False)[["id", "size"]].itertuples(index=False):
-        if 0 < size <= left:
+    """Choose documents for what is left of the source's target: in random order first, the last ones to measure."""
+    left, chosen, rest = round(rows["missing"].iloc[0]), [], []
+    rows = rows[rows["size"] > 0].sort_values("id").sample(frac=1, random_state=SEED)
+    for doc, size in zip(rows["id"].tolist(), rows["size"].tolist()):
+        if left > FILL_WORDS and size <= left:
             left -= size
             chosen.append(doc)
-    return pd.DataFrame({"id": chosen})
+        elif len(rest) < FILL_DOCUMENTS:
+            rest.append((doc, size))
+    chosen += [rest[i][0] for i in nearest_sum([size for _, size in rest], left)]
+    return pd.DataFrame({"id": np.array(chosen, np.int64)})
 
 
 def plan_mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -90,32 +112,35 @@ def plan_mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
     placed = sized.join(F.broadcast(totals), same_source).drop(sized["source"]).withColumn(
         "block", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(BLOCKS)).cast("int"))
 
-    # Blocks in permuted order; those that end within the source's part of a pass are taken once more.
+    # Blocks in permuted order; those that end well within the source's part of a pass are taken once more.
     order = F.xxhash64("source_no", "block", F.lit(seed))
     blocks = placed.groupBy("source_no", "block", "passes", "part").agg(
         F.sum("size").alias("words"), F.count("*").alias("documents"))
-    blocks = materialize(blocks.withColumn("order", order).withColumn("until", F.expr(
-        "sum(words) over (partition by source_no order by order, block)")).withColumn("rank", F.expr(
-            "row_number() over (partition by source_no order by order, block)")), "mix-blocks")
+    in_order = Window.partitionBy("source_no").orderBy("order", "block")
+    blocks = blocks.withColumn("order", order).withColumns({
+        "until": F.sum("words").over(in_order), "rank": F.row_number().over(in_order),
+        "before": F.sum("documents").over(in_order) - F.col("documents")})
+    boundary = F.max(F.when(F.col("until") <= F.col("part"), F.col("before") + F.col("documents")))
+    boundary = F.coalesce(boundary.over(Window.partitionBy("source_no")), F.lit(0))
+    blocks = blocks.withColumn("boundary", boundary).withColumn("whole", (F.col("until") <= F.col("part")) & (
+        F.col("before") + F.col("documents") + FILL_DOCUMENTS // 2 <= F.col("boundary")))
+    blocks = materialize(blocks, "mix-blocks")
     missing = blocks.groupBy("source_no").agg(
-        (F.max("part") - F.coalesce(F.max(F.when(F.col("until") <= F.col("part"), F.col("until"))), F.lit(0)))
-        .alias("missing"))
-    # The blocks just behind the boundary fill the rest: so many that they hold enough documents.
-    behind = blocks.filter("until > part").withColumn("before", F.expr(
-        "sum(documents) over (partition by source_no order by rank) - documents"))
-    near = placed.join(behind.filter(F.col("before") < FILL_DOCUMENTS).select("source_no", "block"),
-                       ["source_no", "block"]).select("source_no", "id", "size")
-    fill = near.join(missing, "source_no").groupBy("source_no").applyInPandas(_best_fill, "id long")
+        (F.max("part") - F.coalesce(F.max(F.when(F.col("whole"), F.col("until"))), F.lit(0))).alias("missing"))
+    # The blocks around the boundary fill the rest: so many that they hold enough documents.
+    around = blocks.filter(~F.col("whole") & (F.col("before") < F.col("boundary") + FILL_DOCUMENTS))
+    near = placed.join(around.select("source_no", "block"), ["source_no", "block"]).select("source_no", "id", "size")
+    fill = near.join(missing.filter("missing > 0"), "source_no").groupBy("source_no").applyInPandas(_best_fill, "id long")
 
     # Every source's sequence of drawn blocks is cut into runs, one per shard.
     counts = {r[0]: (r[1], r[2]) for r in blocks.groupBy("source_no").agg(
-        F.count("*"), F.count_if(F.col("until") <= F.col("part"))).collect()}
+        F.count("*"), F.count_if("whole")).collect()}
     quotas = np.array([passes[i] * counts[i][0] + counts[i][1] for i in range(len(sources))], np.int64)
     runs = np.cumsum(split_quotas(quotas, shards, np.random.default_rng(seed)), axis=0)
     bounds = spark.createDataFrame([(i, counts[i][0], runs[:, i].tolist()) for i in range(len(sources))],
                                    "source_no int, blocks long, bounds array<long>")
     drawn = F.expr("transform(sequence(0, passes), p -> p * blocks + rank - 1)")
-    drawn = F.when(F.col("until") <= F.col("part"), drawn).otherwise(F.slice(drawn, F.lit(1), F.col("passes")))
+    drawn = F.when(F.col("whole"), drawn).otherwise(F.slice(drawn, F.lit(1), F.col("passes")))
     dealt = blocks.join(F.broadcast(bounds), "source_no").select("source_no", "block", F.transform(
         drawn, lambda at: F.size(F.filter("bounds", lambda b: b <= at))).alias("shards"))
     last = F.array(F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(shards)).cast("int"))

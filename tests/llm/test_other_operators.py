@@ -89,6 +89,16 @@ def test_quotas_are_dealt_exactly():
     assert np.ptp(dealt.sum(axis=1)) <= 2
 
 
+def test_nearest_sum_is_the_best_of_all_subsets():
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        sizes, wanted = rng.integers(1, 40, rng.integers(0, 9)).tolist(), int(rng.integers(0, 120))
+        sums = [sum(s for i, s in enumerate(sizes) if subset >> i & 1) for subset in range(1 << len(sizes))]
+        chosen = mixing.nearest_sum(sizes, wanted)
+        assert len(set(chosen)) == len(chosen)
+        assert abs(sum(sizes[i] for i in chosen) - wanted) == min(abs(s - wanted) for s in sums)
+
+
 def test_mix_comes_near_its_targets_and_repeats(spark):
     rng = np.random.default_rng(3)
     rows = [(i, " ".join(["w"] * int(rng.geometric(0.01))), [None, "a", "b", "c", "é"][int(rng.integers(5))], "x") for i in range(1500)]
