@@ -8,6 +8,9 @@ index the lists are exact.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.vectors import norm, to_double_array
 from playlens.operators.indexing import dense_index
-from playlens.operators.topk import RunningTopK, query_blocks, search_blocks
+from playlens.operators.topk import RunningTopK, search_stored, stored_files
 from playlens.sources import read_table, write_table
 
 LISTS = "id long, items array<int>, scores array<double>, scored long"
@@ -29,15 +32,11 @@ def build_search_index(item_factors: DataFrame, path: str) -> None:
     write_table(ordered.select("place", "id", "features"), path)
 
 
-def _lists(best: RunningTopK, _: list[pa.RecordBatch]) -> pa.RecordBatch:
+def _lists(best: RunningTopK, _: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per user; the block's number of dot products stands in its first row."""
-    found = np.isfinite(best.scores)
-    bounds = pa.array(np.append(0, np.cumsum(found.sum(axis=1))), pa.int32())
-    scored = np.zeros(len(found), np.int64)
+    scored = np.zeros(len(best.user_ids), np.int64)
     scored[0] = best.scored
-    return pa.RecordBatch.from_arrays(
-        [pa.array(best.user_ids), pa.ListArray.from_arrays(bounds, pa.array(best.items[found], pa.int32())),
-         pa.ListArray.from_arrays(bounds, pa.array(best.scores[found])), pa.array(scored)], ["id", "items", "scores", "scored"])
+    yield pa.RecordBatch.from_arrays([pa.array(best.user_ids), *best.lists(), pa.array(scored)], ["id", "items", "scores", "scored"])
 
 
 def search_index(spark: SparkSession, path: str, users: DataFrame, k: int, share: float = 1.0, *,
@@ -47,13 +46,9 @@ def search_index(spark: SparkSession, path: str, users: DataFrame, k: int, share
     Output: (id, items, scores, scored), best first, ties by item id; the sum of ``scored`` is the number of dot products
     computed. Without ``skip`` every item read is compared with every user.
     """
-    items = read_table(spark, path)
-    items = items.filter(F.col("place") < F.lit(share) * items.count())
-    users = users.filter("features is not null").select("id", to_double_array("features").alias("features"))
-    blocks = query_blocks(users)
-    return search_blocks(users.withColumn("_qb", F.pmod(F.xxhash64("id"), F.lit(blocks))),
-                         items.select("id", "features", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_qb")),
-                         k, blocks, finish=_lists, schema=LISTS, skip=skip)
+    first = math.ceil(share * read_table(spark, path).count())
+    return search_stored(users.select("id", "features"), stored_files(spark, path), k, first=first, skip=skip,
+                         finish=_lists, schema=LISTS)
 
 
 def recall_of(lists: DataFrame, exact: DataFrame) -> float:

@@ -6,6 +6,8 @@ training plays. The lists are counted by band where they are made, so they never
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 
 from playlens.functions.vectors import to_double_array
 from playlens.operators.joins import lookup_join
-from playlens.operators.topk import USERS_PER_BLOCK, RunningTopK, query_blocks, search_blocks
+from playlens.operators.topk import USERS_PER_BLOCK, RunningTopK, search_stored, store_items, stored_files
+from playlens.session import work_path
 
 # Ids carry their band in the last bits: an int has at most ten digits.
 BAND_BITS = 4
@@ -35,7 +38,7 @@ def _with_band(id_col: str = "id", band_col: str = "band") -> Column:
     return F.shiftleft(F.col(id_col).cast("long"), BAND_BITS) + F.coalesce(F.col(band_col), F.lit(0))
 
 
-def _count_bands(best: RunningTopK, queries: list[pa.RecordBatch]) -> pa.RecordBatch:
+def _count_bands(best: RunningTopK, queries: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Truth, listed and found pairs of a block for each combination of bands."""
     user, rank = np.nonzero(np.isfinite(best.scores))
     listed = best.items[user, rank]
@@ -47,7 +50,7 @@ def _count_bands(best: RunningTopK, queries: list[pa.RecordBatch]) -> pa.RecordB
     cells = [user_band[owner] + truth % BANDS, user_band[user] + listed % BANDS, (user_band[owner] + truth % BANDS)[found]]
     counts = [np.bincount(c, minlength=BANDS * BANDS) for c in cells]
     used = np.flatnonzero(sum(counts))
-    return pa.RecordBatch.from_arrays(
+    yield pa.RecordBatch.from_arrays(
         [pa.array(used // BANDS, pa.int32()), pa.array(used % BANDS, pa.int32()), *[pa.array(c[used], pa.int64()) for c in counts]],
         ["user_band", "track_band", *COUNTS])
 
@@ -71,10 +74,11 @@ def missed_plays(user_factors: DataFrame, item_factors: DataFrame, train_pairs:
         queries = known.join(user_factors.filter("features is not null"), "id").join(
             partner_bands(train_pairs, "user"), "id", "left").select(_with_band().alias("id"), features, "known")
         items = item_factors.filter("features is not null").join(item_bands, "id", "left").select(_with_band().alias("id"), features)
-        blocks = query_blocks(queries, users_per_block)
-        counted = search_blocks(
-            queries.withColumn("_qb", F.pmod(F.xxhash64("id"), F.lit(blocks))),
-            items.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), k, blocks,
+        spark = truth_pairs.sparkSession
+        path = work_path(spark, "search_items")
+        store_items(items, path)
+        counted = search_stored(
+            queries, stored_files(spark, path), k, queries_per_block=users_per_block,
             finish=_count_bands, schema="user_band int, track_band int, truth_pairs long, rec_pairs long, found_pairs long")
         sums = counted.groupBy("user_band", "track_band").agg(*[F.sum(c).alias(c) for c in COUNTS]).collect()
     finally:
