@@ -37,6 +37,27 @@ def test_merge_shards_later_shard_wins_and_grid_order_breaks_ties(spark):
     assert math.isnan(merged[40]["map_value"])
 
 
+def test_fits_use_as_few_blocks_as_hold_the_ratings():
+    assert tuning.fits_at_once(6_000_000, 12) == (12, 1)
+    assert tuning.fits_at_once(64_000_000, 12) == (1, 12)
+    assert tuning.fits_at_once(6_000_000, 12, parallelism=1) == (1, 12)
+    assert tuning.fits_at_once(400_000_000, 12, parallelism=4) == (4, 40)
+
+
+def test_grid_fits_side_by_side_with_few_blocks_and_the_longest_first(spark, small_dir, monkeypatch):
+    inputs = tuning.tuning_inputs(PlayData(spark, small_dir).labeled.select("split", "user_label", "track_label", "count"))
+    fitted, fit = [], factors.fit_als
+    monkeypatch.setattr(factors, "fit_als", lambda *a, **o: fitted.append((o["rank"], o["blocks"])) or fit(*a, **o))
+    monkeypatch.setattr(tuning, "default_parallelism", lambda _: 2)
+    try:
+        table = tuning.run_grid(spark, [(2, 0.1, 0.01), (3, 0.4, 0.01), (4, 0.4, 0.01)], inputs, metric="rmse",
+                                output=tempfile.mkdtemp(prefix="grid-") + "/g", parallelism=None, save_best=False)
+        assert [r["rank"] for r in table.collect()] == [2, 3, 4]
+    finally:
+        inputs.release()
+    assert {blocks for _, blocks in fitted} == {1} and fitted[-1][0] == 2
+
+
 def test_grid_restart_skips_finished_points(spark, small_dir, monkeypatch):
     data = PlayData(spark, small_dir)
     labeled = data.labeled.select("split", "user_label", "track_label", "count")
