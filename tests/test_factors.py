@@ -3,6 +3,8 @@ exact top-k against brute force, save and load."""
 
 from __future__ import annotations
 
+import time
+
 import tempfile
 
 import numpy as np
@@ -184,3 +186,21 @@ def test_model_roundtrip(spark, fitted):
     before = sorted((r["side"], r["id"], tuple(r["features"])) for r in factors.factor_table(model).collect())
     after = sorted((r["side"], r["id"], tuple(r["features"])) for r in factors.factor_table(loaded).collect())
     assert before == after
+
+
+def test_files_of_finished_fits_are_freed(spark):
+    rows = spark.createDataFrame([(u, (u * 7 + i) % 40, 1.0) for u in range(60) for i in range(5)], "user int, item int, rating float")
+
+    def stored():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before = stored()
+    model = factors.fit_als(rows, rank=2, max_iter=1, blocks=2)
+    kept = stored() - before
+    assert kept
+    del model
+    deadline = time.monotonic() + 20
+    while kept & stored() and time.monotonic() < deadline:
+        factors.free_finished_fits(spark)
+        time.sleep(0.5)
+    assert not kept & stored()
