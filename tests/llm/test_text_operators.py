@@ -389,6 +389,48 @@ def test_word_model_probabilities_sum_to_one(spark):
     assert (np.diff(keys.astype(float)) > 0).all()
 
 
+@pytest.mark.parametrize("shared_share", [quality.SHARED_SHARE, 20])
+def test_all_trusted_text_trains_the_quality_model(spark, monkeypatch, shared_share):
+    """Perplexities equal those of a plain Kneser-Ney model of every trusted text, long ones and late ones included."""
+    monkeypatch.setattr(quality, "SHARED_SHARE", shared_share)
+    rng = random.Random(12)
+    trusted = [f"t{rng.randrange(40)} t{rng.randrange(40)}" for _ in range(1500)] + [sentence(rng, 6000, vocabulary=90)]
+    held_out = spark.range(3000).selectExpr("id", f"pmod(xxhash64(id), {quality.HELD_OUT}) = 0 as held").collect()
+    free = [r.id for r in held_out if not r.held]
+    texts = dict(zip(free, trusted)) | {5000: "t1 t2 never t3", 5001: None, 5002: sentence(rng, 50, vocabulary=90)}
+    docs = spark.createDataFrame([(i, t, "en") for i, t in texts.items()], "doc_id long, text string, lang string")
+    found = quality.judge_quality(docs, docs.filter("doc_id < 5000").select("doc_id")).collect()
+
+    counts = {3: Counter()}
+    for text in trusted:
+        t = ["<", "<", *words(text), ">"]
+        counts[3].update(zip(t, t[1:], t[2:]))
+    for order in (2, 1):
+        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+    discounts, total, freed = {}, Counter(), Counter()
+    for order, grams in counts.items():
+        times = Counter(grams.values())
+        share = times[1] / max(1, times[1] + 2 * times[2])
+        discounts[order] = [min(k, max(0.1, k - (k + 1) * share * times[k + 1] / times[k])) if times[k] else 0.5 for k in (1, 2, 3)]
+        for gram, n in grams.items():
+            total[gram[:-1]] += n
+            freed[gram[:-1]] += discounts[order][min(n, 3) - 1]
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(counts[1]) + 1)
+        if not total[gram[:-1]]:
+            return chance(gram[1:])
+        n = counts[len(gram)].get(gram, 0)
+        return (n - (discounts[len(gram)][min(n, 3) - 1] if n else 0) + freed[gram[:-1]] * chance(gram[1:])) / total[gram[:-1]]
+
+    assert len(found) == len(texts)
+    for row in found:
+        t = ["<", "<", *words(texts[row.doc_id] or ""), ">"]
+        logs = [math.log10(chance(gram)) for gram in zip(t, t[1:], t[2:])]
+        assert row.perplexity == pytest.approx(10 ** (-sum(logs) / len(logs)), rel=1e-6)
+
+
 @pytest.mark.parametrize("run", [
     near_duplicates.near_duplicates, lines.drop_repeated_lines, passages.drop_repeated_passages, personal_data.find_personal_data,
     lambda d: benchmark_leaks.benchmark_leaks(d, d.select(d.doc_id.alias("item_id"), "text")),
