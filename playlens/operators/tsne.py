@@ -8,8 +8,9 @@ job whose driver-side state has a fixed size, independent of the number of point
   top-k search on vectors augmented so a dot product is minus half the squared distance). A
   per-point bisection in an Arrow-batched pandas UDF finds the Gaussian width whose perplexity
   matches, and the conditional probabilities are symmetrised with a group-by over edge pairs.
-* **Attraction** of each point is a join of the neighbour edges with the current positions and a
-  sum per point.
+* **Attraction** needs the same edges in every step, so they are stored once, in blocks that hold all
+  edges of their points. The task of a block reads its edges and, from the stored positions, those that
+  its edges lead to. So a step moves its points without joining or shuffling the edges.
 * **Repulsion** is read from a field on a regular grid (particle-mesh): points spread unit mass
   onto the four surrounding grid nodes (a group-by over nodes), the three kernel sums over all
   nodes are one FFT convolution of that grid on the driver, and each point reads its force back
@@ -17,8 +18,7 @@ job whose driver-side state has a fixed size, independent of the number of point
   driver holds and broadcasts is bounded.
 * Positions are written under the run's work folder after every step (two alternating
   folders), so a step's plan reads one stored table: lineage stays one step long and a lost
-  executor repeats only the current step. (Caching instead would let the plan grow threefold
-  per step, since a step reads the positions three times.)
+  executor repeats only the current step.
 
 The optimiser follows the usual schedule: early exaggeration of the affinities with momentum
 0.5, then momentum 0.8, per-coordinate gains, and learning rate max(N / exaggeration / 4, 50).
@@ -27,24 +27,28 @@ The optimiser follows the usual schedule: early exaggeration of the affinities w
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from playlens.operators.topk import block_top_k
+from playlens.operators.topk import block_top_k, read_stored
+from playlens.session import default_parallelism, work_path
 
 # Grid nodes per side the spacing aims for, the most allowed, and the largest spacing accepted
 # while the side stays within the limit (the kernels change on a scale of one unit).
 GRID_SIDE = 256
 MAX_GRID_SIDE = 1024
 MAX_SPACING = 0.5
-# Points per stored position file (one task of the next step reads one file).
-POINTS_PER_FILE = 250_000
+# Edges that one task holds, and the fewest that are worth a task of their own.
+EDGES_PER_TASK = 4_000_000
+LEAST_EDGES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -174,6 +178,12 @@ class RepulsionField:
     z: float
 
 
+def _fast_length(least: int) -> int:
+    """The smallest length from ``least`` on that is a power of two, or one and a half times or five quarters of one."""
+    power = 1 << max(0, (least - 1).bit_length())
+    return min(n for n in (power * 5 // 8, power * 3 // 4, power) if n >= least)
+
+
 def repulsion_field(nodes: pd.DataFrame, h: float, n_points: int) -> RepulsionField:
     """Convolve the node masses with the three t-SNE kernels (one FFT each way)."""
     gx0, gy0 = int(nodes["gx"].min()), int(nodes["gy"].min())
@@ -183,7 +193,8 @@ def repulsion_field(nodes: pd.DataFrame, h: float, n_points: int) -> RepulsionFi
     dx = (np.arange(-(sx - 1), sx) * h)[:, None]
     dy = (np.arange(-(sy - 1), sy) * h)[None, :]
     q = 1.0 / (1.0 + dx * dx + dy * dy)
-    shape = (3 * sx - 2, 3 * sy - 2)
+    # What wraps around at this size falls on sums that are not read.
+    shape = (_fast_length(2 * sx - 1), _fast_length(2 * sy - 1))
     fm = np.fft.rfft2(mass, shape)
 
     def conv(kernel):
@@ -208,71 +219,110 @@ def _bilinear(field: np.ndarray, ax: np.ndarray, ay: np.ndarray, fx: np.ndarray,
 
 
 POSITION_SCHEMA = "id int, x double, y double, ux double, uy double, gainx double, gainy double"
+STATE = ("x", "y", "ux", "uy", "gainx", "gainy")
+
+
+def store_edges(edges: DataFrame, positions: DataFrame, path: str) -> list[str]:
+    """Write the edges (i, j, p) to a new folder in blocks by ``i``; returns their files.
+
+    Each point also gets an edge of weight 0 to itself, so that one without neighbours is in a block too.
+    """
+    count = edges.count()
+    blocks = max(1, math.ceil(count / EDGES_PER_TASK),
+                 min(default_parallelism(edges.sparkSession), count // LEAST_EDGES_PER_TASK))
+    own = positions.select(F.col("id").alias("i"), F.col("id").alias("j"), F.lit(0.0).alias("p"))
+    rows = edges.select(F.col("i").cast("int").alias("i"), F.col("j").cast("int").alias("j"), "p").union(own)
+    rows.repartition(blocks, "i").sortWithinPartitions("i", "j").write.parquet(path)
+    return sorted(edges.sparkSession.read.schema(rows.schema).parquet(path).inputFiles())
+
+
+def _columns(files: Sequence[str], names: Sequence[str]) -> list[np.ndarray]:
+    batches = list(read_stored(files, names))
+    return [np.concatenate([batch.column(name).to_numpy() for batch in batches]) for name in names]
+
 
+def attraction(i: np.ndarray, p: np.ndarray, to: np.ndarray, x: np.ndarray, y: np.ndarray,
+               own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per point of a block, the sums over its edges of p_ij q_ij (y_i - y_j) in both coordinates.
 
-def _stepper(field_bc, exaggeration: float, momentum: float, learning_rate: float):
-    def step(batches):
+    The edges are sorted by ``i``; ``to`` and ``own`` are the places of their ends and of the points in ``x`` and ``y``.
+    """
+    first = np.flatnonzero(np.append(True, i[1:] != i[:-1]))
+    start = np.repeat(own, np.diff(np.append(first, len(i))))
+    dx, dy = x[start] - x[to], y[start] - y[to]
+    pq = p / (1.0 + dx * dx + dy * dy)
+    return np.add.reduceat(pq * dx, first), np.add.reduceat(pq * dy, first)
+
+
+def _stepper(edge_files: Sequence[str], position_files: Sequence[str], field_bc, exaggeration: float, momentum: float,
+             learning_rate: float):
+    """Move the points of the numbered blocks of edges."""
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rf: RepulsionField = field_bc.value
-        for pdf in batches:
-            x = pdf["x"].to_numpy()
-            y = pdf["y"].to_numpy()
+        for block in (int(b) for batch in batches for b in batch.column("id").to_numpy()):
+            i, j, p = _columns([edge_files[block]], ["i", "j", "p"])
+            needed, to = np.unique(j, return_inverse=True)
+            ids = np.unique(i)
+            own = np.searchsorted(needed, ids)
+            state = np.zeros((len(STATE), len(needed)))
+            for batch in read_stored(position_files, ["id", *STATE]):
+                found = batch.column("id").to_numpy()
+                at = np.minimum(np.searchsorted(needed, found), len(needed) - 1)
+                hit = needed[at] == found
+                for row, name in zip(state, STATE):
+                    row[at[hit]] = batch.column(name).to_numpy()[hit]
+            pulls = attraction(i, p, to, *state[:2], own)
+            x, y, *rest = state[:, own]
             sx, sy = x / rf.h, y / rf.h
             ix, iy = np.floor(sx), np.floor(sy)
             fx, fy = sx - ix, sy - iy
             ax, ay = ix.astype(np.int64) - rf.gx0, iy.astype(np.int64) - rf.gy0
-            rep_x = _bilinear(rf.fx, ax, ay, fx, fy) / rf.z
-            rep_y = _bilinear(rf.fy, ax, ay, fx, fy) / rf.z
-            att_x = pdf["ax"].fillna(0.0).to_numpy()
-            att_y = pdf["ay"].fillna(0.0).to_numpy()
-            out = {"id": pdf["id"].to_numpy()}
-            for name, pos, att, rep in (("x", x, att_x, rep_x), ("y", y, att_y, rep_y)):
-                grad = 4.0 * (exaggeration * att - rep)
-                upd = pdf[f"u{name}"].to_numpy()
-                gain = pdf[f"gain{name}"].to_numpy()
+            out = {"id": ids}
+            for name, pos, att, push, upd, gain in zip("xy", (x, y), pulls, (rf.fx, rf.fy), rest[:2], rest[2:]):
+                grad = 4.0 * (exaggeration * att - _bilinear(push, ax, ay, fx, fy) / rf.z)
                 gain = np.where(upd * grad < 0.0, gain + 0.2, gain * 0.8)
                 gain = np.maximum(gain, 0.01)
                 upd = momentum * upd - learning_rate * gain * grad
-                out[name] = pos + upd
-                out[f"u{name}"] = upd
-                out[f"gain{name}"] = gain
-            yield pd.DataFrame(out)[["id", "x", "y", "ux", "uy", "gainx", "gainy"]]
+                out |= {name: pos + upd, f"u{name}": upd, f"gain{name}": gain}
+            yield pa.RecordBatch.from_pydict({name: pa.array(out[name]) for name in ("id", *STATE)})
     return step
 
 
-def attraction(edges: DataFrame, positions: DataFrame) -> DataFrame:
-    """(id, ax, ay): sum over neighbour edges of p_ij q_ij (y_i - y_j)."""
-    pj = positions.select(F.col("id").alias("j"), F.col("x").alias("_xj"), F.col("y").alias("_yj"))
-    pi = positions.select(F.col("id").alias("i"), F.col("x").alias("_xi"), F.col("y").alias("_yi"))
-    e = edges.join(pj, "j").join(pi, "i")
-    dx, dy = F.col("_xi") - F.col("_xj"), F.col("_yi") - F.col("_yj")
-    pq = F.col("p") / (F.lit(1.0) + dx * dx + dy * dy)
-    return e.groupBy("i").agg(F.sum(pq * dx).alias("ax"), F.sum(pq * dy).alias("ay")).withColumnRenamed("i", "id")
-
-
 def field_at(positions: DataFrame, n_points: int, spacing: float | None = None) -> RepulsionField:
     """The repulsion field of the current positions; ``spacing`` reuses a node spacing chosen
     from the previous step (saving a pass over the points), else it comes from their extent."""
     if spacing is None:
         extent = positions.agg(F.max("x") - F.min("x"), F.max("y") - F.min("y")).first()
         spacing = grid_spacing(max(float(extent[0] or 0.0), float(extent[1] or 0.0)))
-    nodes = splat(positions, spacing).toPandas()
+    nodes = splat(positions, spacing).toArrow().to_pandas()
     side = max(int(nodes["gx"].max() - nodes["gx"].min()), int(nodes["gy"].max() - nodes["gy"].min()))
     if side > 2 * MAX_GRID_SIDE:
         # the points spread much faster than the previous step suggested: re-grid on their extent
         spacing = grid_spacing(side * spacing)
-        nodes = splat(positions, spacing).toPandas()
+        nodes = splat(positions, spacing).toArrow().to_pandas()
     return repulsion_field(nodes, spacing, n_points)
 
 
-def gradient_step(edges: DataFrame, positions: DataFrame, n_points: int, *, exaggeration: float,
-                  momentum: float, learning_rate: float, spacing: float | None = None):
-    """One optimiser step. Returns the new positions (id, x, y, ux, uy, gainx, gainy), lazily,
-    and the broadcast field they read (keep it until the new positions are stored)."""
+def stored_step(edge_files: Sequence[str], positions: DataFrame, n_points: int, *, exaggeration: float,
+                momentum: float, learning_rate: float, spacing: float | None = None):
+    """One optimiser step over edges of :func:`store_edges` and positions read from files.
+
+    Returns the new positions (id, x, y, ux, uy, gainx, gainy), lazily, and the broadcast field they read (keep it
+    until the new positions are stored).
+    """
     spark = positions.sparkSession
     field_bc = spark.sparkContext.broadcast(field_at(positions, n_points, spacing))
-    moved = (positions.join(attraction(edges, positions), "id", "left")
-             .mapInPandas(_stepper(field_bc, exaggeration, momentum, learning_rate), POSITION_SCHEMA))
-    return moved, field_bc
+    task = _stepper(edge_files, sorted(positions.inputFiles()), field_bc, exaggeration, momentum, learning_rate)
+    return spark.range(0, len(edge_files), 1, len(edge_files)).mapInArrow(task, POSITION_SCHEMA), field_bc
+
+
+def gradient_step(edges: DataFrame, positions: DataFrame, n_points: int, **settings):
+    """:func:`stored_step` for any tables of edges (i, j, p) and positions, which are stored first."""
+    spark = positions.sparkSession
+    path = work_path(spark, "map_step")
+    positions.write.parquet(f"{path}/positions")
+    stored = spark.read.schema(POSITION_SCHEMA).parquet(f"{path}/positions")
+    return stored_step(store_edges(edges, stored, f"{path}/edges"), stored, n_points, **settings)
 
 
 def initial_positions(coords: DataFrame, scale: float) -> DataFrame:
@@ -295,20 +345,19 @@ def tsne_map(points: DataFrame, start: DataFrame, workdir: str, params: TsnePara
         return start.join(pts.select("id"), "id").select("id", F.col("x").cast("double"), F.col("y").cast("double"))
     k = min(n - 1, int(3 * params.perplexity + 1))
     joint_probabilities(nearest_neighbours(pts, k), params.perplexity, n).write.parquet(f"{root}/edges")
-    edges = spark.read.parquet(f"{root}/edges")
     initial_positions(start.join(pts.select("id"), "id"), params.init_scale).write.parquet(f"{root}/pos0")
+    edges = store_edges(spark.read.parquet(f"{root}/edges"), spark.read.parquet(f"{root}/pos0"), f"{root}/edge_blocks")
     rate = params.learning_rate or max(n / params.exaggeration / 4.0, 50.0)
     current = f"{root}/pos0"
-    files = max(1, math.ceil(n / POINTS_PER_FILE))
     spacing = None
     for it in range(params.iterations):
         early = it < params.exaggeration_iterations
-        moved, field_bc = gradient_step(edges, spark.read.parquet(current), n,
-                                        exaggeration=params.exaggeration if early else 1.0,
-                                        momentum=0.5 if early else 0.8, learning_rate=rate, spacing=spacing)
+        moved, field_bc = stored_step(edges, spark.read.schema(POSITION_SCHEMA).parquet(current), n,
+                                      exaggeration=params.exaggeration if early else 1.0,
+                                      momentum=0.5 if early else 0.8, learning_rate=rate, spacing=spacing)
         field = field_bc.value
         spacing = grid_spacing(1.1 * max(field.fx.shape) * field.h)
         current = f"{root}/pos{1 + it % 2}"
-        moved.coalesce(files).write.mode("overwrite").parquet(current)
+        moved.write.mode("overwrite").parquet(current)
         field_bc.destroy()
     return spark.read.parquet(current).select("id", "x", "y")

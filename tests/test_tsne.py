@@ -168,3 +168,13 @@ def test_map_follows_the_single_machine_optimiser(spark):
     got = np.array([(r["x"], r["y"]) for r in sorted(coords, key=lambda r: r["id"])])
     expected = _single_machine_map(mat, mat[:, :2], 10.0, params)
     assert np.abs(got - expected).max() <= 1e-6 * np.abs(expected).max()
+
+
+def test_step_moves_points_without_shuffling_edges(spark):
+    edges = spark.createDataFrame([(0, 1, 0.5), (1, 0, 0.5)], "i int, j int, p double")
+    positions = spark.createDataFrame([(i, float(i), 0.0, 0.0, 0.0, 1.0, 1.0) for i in range(3)], tsne.POSITION_SCHEMA)
+    moved, _ = tsne.gradient_step(edges, positions, 3, exaggeration=1.0, momentum=0.5, learning_rate=0.1)
+    plan = moved._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    # The last point has no neighbours: it is pushed away, not lost.
+    assert {r["id"]: r["x"] for r in moved.collect()}[2] > 2.0
