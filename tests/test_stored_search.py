@@ -31,3 +31,16 @@ def test_named_lists_equal_brute_force(spark):
     for user in users.collect():
         scores = vectors @ np.array(user.features)
         assert got[user.name] == [(f"t{i}", round(scores[i], 9)) for i in np.argsort(-scores, kind="stable")[:7]]
+
+
+def test_search_orders_scores_that_single_precision_cannot_tell_apart():
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(size=(40, 6)), rng.normal(size=(1, 6)) + 1e-9 * rng.normal(size=(3000, 6))
+    best = topk.RunningTopK(np.arange(40), users, 7, exclude_self=True)
+    for at in range(0, 3000, 500):
+        best.add(np.arange(at, at + 500), items[at:at + 500])
+    for user, vector in enumerate(users):
+        scores = items @ vector
+        scores[user] = -np.inf
+        found = np.sort(scores[best.items[user]])
+        assert user not in best.items[user] and np.allclose(found, np.sort(scores)[-7:], rtol=0, atol=1e-14)
